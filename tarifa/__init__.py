@@ -7,4 +7,10 @@ prices, tax rates, barcodes, units and text, enriches categories, validates prod
 reports duplicates, all as DataFrame jobs keyed by ``file_id``.
 """
 
-__all__ = ["session", "model"]
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions of this package that run on executors (pandas UDFs, mapInPandas bodies)
+# travel with the task by value, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

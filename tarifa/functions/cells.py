@@ -22,14 +22,40 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_simple(c: Column) -> bool:
+    """True for a plain column reference, a field of one, or a literal."""
+    try:
+        expr = c._jc.expr()
+    except Exception:
+        return False
+    kind = expr.getClass().getSimpleName()
+    if kind in ("UnresolvedAttribute", "Literal", "AttributeReference"):
+        return True
+    if kind == "UnresolvedExtractValue":
+        child = expr.child().getClass().getSimpleName()
+        return child in ("UnresolvedAttribute", "AttributeReference")
+    return False
+
+
+def let(value, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a function of a Column).
+
+    A helper that uses its input several times would otherwise copy the input's whole
+    expression into each use; for plain column references nothing is bound.
+    """
+    value = col(value)
+    if is_simple(value):
+        return body(value)
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def strip(c) -> Column:
     """Remove leading and trailing white space (Unicode-aware, like Python's str.strip)."""
     return F.regexp_replace(col(c), f"^[{WS}]+|[{WS}]+$", "")
 
 
 def nullif_empty(c) -> Column:
-    c = col(c)
-    return F.when(c != "", c)
+    return F.nullif(col(c), F.lit(""))
 
 
 def whole_word(words: str) -> str:
@@ -37,74 +63,85 @@ def whole_word(words: str) -> str:
     return f"(?<![{WORD}])(?:{words})(?![{WORD}])"
 
 
-def double_repr(x) -> Column:
-    """Shortest decimal text of a double as Python prints it: '1001.0', '12.5',
-    '12345678.9', '1e+16', '0.00015'. Scientific notation from 1e16 up and below 1e-4."""
-    x = col(x)
-    s = x.cast("string")
+def _sci_to_python(s: Column) -> Column:
+    """Python's repr of a double from Java's scientific form ('1.2345E7' -> '12345000.0',
+    '1.0E-4' -> '0.0001', '1.0E16' -> '1e+16')."""
     pat = r"^(-?)(\d)(?:\.(\d+))?E(-?\d+)$"
-    sign = F.regexp_extract(s, pat, 1)
-    lead = F.regexp_extract(s, pat, 2)
-    frac = F.regexp_replace(F.regexp_extract(s, pat, 3), "0+$", "")
-    exp = F.regexp_extract(s, pat, 4).try_cast("int")
-    digits = F.concat(lead, frac)
-    int_part = F.rpad(digits, exp + 1, "0")
-    frac_part = F.substring(digits, exp + 2, 400)
-    plain_pos = F.concat(sign, int_part, F.lit("."), F.when(frac_part == "", "0").otherwise(frac_part))
-    plain_neg = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    sci = F.concat(
-        sign,
-        lead,
-        F.when(frac != "", F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-        F.lit("e"),
-        F.when(exp < 0, "-").otherwise("+"),
-        F.lpad(F.abs(exp).cast("string"), 2, "0"),
-    )
-    return (
-        F.when(x.isNull(), F.lit(None))
-        .when(F.isnan(x), F.lit("nan"))
-        .when(x == float("inf"), F.lit("inf"))
-        .when(x == float("-inf"), F.lit("-inf"))
-        .when(exp.isNull(), s)
-        .when((exp >= 0) & (exp < 16), plain_pos)
-        .when((exp < 0) & (exp >= -4), plain_neg)
-        .otherwise(sci)
+    parts = F.struct(
+        F.regexp_extract(s, pat, 1).alias("sign"),
+        F.regexp_extract(s, pat, 2).alias("lead"),
+        F.regexp_replace(F.regexp_extract(s, pat, 3), "0+$", "").alias("frac"),
+        F.regexp_extract(s, pat, 4).try_cast("int").alias("exp"),
     )
 
+    def render(p: Column) -> Column:
+        sign, lead, frac, exp = p["sign"], p["lead"], p["frac"], p["exp"]
+        digits = F.concat(lead, frac)
+        frac_part = F.substring(digits, exp + 2, 400)
+        plain_pos = F.concat(sign, F.rpad(digits, exp + 1, "0"), F.lit("."), F.when(frac_part == "", "0").otherwise(frac_part))
+        plain_neg = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+        sci = F.concat(
+            sign,
+            lead,
+            F.when(frac != "", F.concat(F.lit("."), frac)).otherwise(F.lit("")),
+            F.lit("e"),
+            F.when(exp < 0, "-").otherwise("+"),
+            F.lpad(F.abs(exp).cast("string"), 2, "0"),
+        )
+        return F.when((exp >= 0) & (exp < 16), plain_pos).when((exp < 0) & (exp >= -4), plain_neg).otherwise(sci)
+
+    return let(parts, render)
 
-def is_whole(x) -> Column:
-    x = col(x)
-    return ~F.isnan(x) & (F.abs(x) != float("inf")) & (F.floor(x.try_cast("decimal(38,4)")) == x.try_cast("decimal(38,4)"))
 
+def double_repr(x) -> Column:
+    """Shortest decimal text of a double as Python prints it: '1001.0', '12.5',
+    '12345678.9', '1e+16', '0.00015'. Scientific notation from 1e16 up and below 1e-4."""
 
-def integer_digits(x) -> Column:
-    """Integer text of a whole double, with a minus sign when negative ('1001', '-5')."""
-    return col(x).try_cast("decimal(38,0)").cast("string")
+    def body(s: Column) -> Column:
+        return (
+            F.when(s.isNull(), F.lit(None).cast("string"))
+            .when(s == "NaN", F.lit("nan"))
+            .when(s == "Infinity", F.lit("inf"))
+            .when(s == "-Infinity", F.lit("-inf"))
+            .when(~s.contains("E"), s)
+            .otherwise(_sci_to_python(s))
+        )
+
+    return let(col(x).cast("string"), body)
 
 
 def cell_string(cell) -> Column:
     """The cell as text: str and date cells give their text, numbers their Python decimal
     form ('1001.0'), booleans True or False; an empty cell gives null."""
-    c = col(cell)
-    return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(c["kind"] == "num", double_repr(c["num"]))
-        .when(c["kind"] == "bool", F.when(c["num"] != 0, "True").otherwise("False"))
-        .otherwise(c["text"])
-    )
+
+    def body(c: Column) -> Column:
+        return (
+            F.when(c.isNull(), F.lit(None).cast("string"))
+            .when(c["kind"] == "num", double_repr(c["num"]))
+            .when(c["kind"] == "bool", F.when(c["num"] != 0, "True").otherwise("False"))
+            .otherwise(c["text"])
+        )
+
+    return let(cell, body)
 
 
 def is_blank(cell) -> Column:
     """Missing, or a str cell whose text is empty after stripping. Numbers, dates and
     booleans are never blank."""
-    c = col(cell)
-    return c.isNull() | ((c["kind"] == "str") & (F.coalesce(strip(c["text"]), F.lit("")) == ""))
+
+    def body(c: Column) -> Column:
+        return c.isNull() | ((c["kind"] == "str") & (F.coalesce(strip(c["text"]), F.lit("")) == ""))
+
+    return let(cell, body)
 
 
 def str_cell(text) -> Column:
     """A str cell holding ``text`` (null text gives an empty cell)."""
-    t = col(text)
-    return F.when(t.isNotNull(), F.struct(F.lit("str").alias("kind"), t.alias("text"), F.lit(None).cast("double").alias("num")))
+
+    def body(t: Column) -> Column:
+        return F.when(t.isNotNull(), F.struct(F.lit("str").alias("kind"), t.alias("text"), F.lit(None).cast("double").alias("num")))
+
+    return let(text, body)
 
 
 def non_null_count(cells) -> Column:

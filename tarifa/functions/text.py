@@ -5,7 +5,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,16 +23,30 @@ def _needs_nfkc(c: Column) -> Column:
     return c.rlike(r"[^\x00-\x7F]")
 
 
-def norm_text(s) -> Column:
-    """Clean free text: strip, NFKC, keep letters, digits, underscore, white space and
-    . , ; : ( ) - / %; collapse white space; empty gives null. Case is kept."""
-    s = nullif_empty(strip(col(s)))
-    normalized = F.when(_needs_nfkc(s), nfkc(F.when(_needs_nfkc(s), s))).otherwise(s)
-    kept = F.regexp_replace(normalized, rf"[^\p{{L}}\p{{N}}_{WS}.,;:()\-/%]", "")
+def _finish_text(s: Column) -> Column:
+    kept = F.regexp_replace(s, rf"[^\p{{L}}\p{{N}}_{WS}.,;:()\-/%]", "")
     collapsed = F.regexp_replace(kept, f"[{WS}]+", " ")
     return nullif_empty(strip(collapsed))
 
 
+def clean_text_columns(df: DataFrame, columns: dict[str, Column | str]) -> DataFrame:
+    """Add (or replace) one cleaned-text column per ``out name: input string``.
+
+    Cleaning: strip, empty gives null; Unicode NFKC; keep letters, digits, underscore, white
+    space and . , ; : ( ) - / %; collapse white space; strip; empty gives null. Case is kept.
+    The steps are separate projections so that every input is evaluated once, and all
+    columns share one batched Python call for NFKC (only non-ASCII values are sent).
+    """
+    names = list(columns)
+    pre = [nullif_empty(strip(col(c))).alias(f"_pre_{i}") for i, c in enumerate(columns.values())]
+    keep = [c for c in df.columns if c not in columns]
+    staged = df.select(*keep, *pre)
+    nf = [nfkc(F.when(_needs_nfkc(F.col(f"_pre_{i}")), F.col(f"_pre_{i}"))).alias(f"_nf_{i}") for i in range(len(names))]
+    staged = staged.select("*", *nf)
+    out = [_finish_text(F.coalesce(F.col(f"_nf_{i}"), F.col(f"_pre_{i}"))).alias(n) for i, n in enumerate(names)]
+    return staged.select(*keep, *out)
+
+
 # Characters kept by the header slug before accents are removed (Python's \s included).
 _SLUG_KEEP = rf"[^a-zA-Z0-9áéíóúñü{WS}]"
 # White space that Unicode compatibility decomposition turns into a plain space.

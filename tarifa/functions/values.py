@@ -1,80 +1,101 @@
-"""Normalizers for product field values. Each takes a cell column and returns a typed column."""
+"""Normalizers for product field values. Each takes a cell column and returns a typed column.
+
+Inputs and intermediate strings are bound once with ``let`` so that an expression passed in
+(a consolidated cell, say) is not copied into every branch of the rules below.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarifa.functions.cells import (
-    cell_string,
-    col,
-    double_repr,
-    integer_digits,
-    is_whole,
-    nullif_empty,
-    strip,
-    whole_word,
-    WS,
-)
+from tarifa.functions.cells import WS, double_repr, let, nullif_empty, strip, whole_word
+
+
+def is_whole(x) -> Column:
+    def body(v: Column) -> Column:
+        d = v.try_cast("decimal(38,4)")
+        return ~F.isnan(v) & (F.abs(v) != float("inf")) & (F.floor(d) == d)
+
+    return let(x, body)
 
 
-def _kind(c):
-    return col(c)["kind"]
+def integer_digits(x) -> Column:
+    """Integer text of a whole double, with a minus sign when negative ('1001', '-5')."""
+    return F.col(x).try_cast("decimal(38,0)").cast("string") if isinstance(x, str) else x.try_cast("decimal(38,0)").cast("string")
 
 
 def norm_code(cell) -> Column:
     """Product code: whole numbers print without '.0', other numbers in decimal form, text is
     stripped (leading zeros kept), dates keep their text, booleans True/False."""
-    c = col(cell)
-    num = c["num"]
-    return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when((_kind(c) == "num") & is_whole(num), integer_digits(num))
-        .when(_kind(c) == "num", double_repr(num))
-        .when(_kind(c) == "bool", cell_string(c))
-        .when(_kind(c) == "str", strip(c["text"]))
-        .otherwise(c["text"])
-    )
+
+    def body(c: Column) -> Column:
+        kind, num = c["kind"], c["num"]
+        return (
+            F.when(c.isNull(), F.lit(None).cast("string"))
+            .when((kind == "num") & is_whole(num), integer_digits(num))
+            .when(kind == "num", double_repr(num))
+            .when(kind == "bool", F.when(num != 0, "True").otherwise("False"))
+            .when(kind == "str", strip(c["text"]))
+            .otherwise(c["text"])
+        )
+
+    return let(cell, body)
 
 
 def norm_ean(cell) -> Column:
     """Barcode digits: numbers truncated toward zero and printed unsigned, text keeps its
     ASCII digits; booleans and empty results give null."""
-    c = col(cell)
-    truncated = F.floor(F.abs(c["num"]).try_cast("decimal(38,4)")).cast("string")
-    raw = (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(_kind(c) == "num", truncated)
-        .when(_kind(c) == "bool", F.lit(None).cast("string"))
-        .otherwise(c["text"])
-    )
-    return nullif_empty(F.regexp_replace(raw, "[^0-9]", ""))
+
+    def body(c: Column) -> Column:
+        truncated = F.floor(F.abs(c["num"]).try_cast("decimal(38,4)")).cast("string")
+        raw = (
+            F.when(c.isNull(), F.lit(None).cast("string"))
+            .when(c["kind"] == "num", truncated)
+            .when(c["kind"] == "bool", F.lit(None).cast("string"))
+            .otherwise(c["text"])
+        )
+        return nullif_empty(F.regexp_replace(raw, "[^0-9]", ""))
+
+    return let(cell, body)
 
 
 _DECIMAL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+_LAST_COMMA = r"^(.*),([^,]*)$"
+
+
+def price_text(text) -> Column:
+    """Amount of a price written as text, Argentine notation: white space, capital U and $
+    are dropped; with both ',' and '.', the last comma is the decimal mark and dots before it
+    go; commas alone become points; then only digits, '.' and '-' stay."""
+
+    def unify(s: Column) -> Column:
+        both = s.contains(",") & s.contains(".")
+        left = F.regexp_replace(F.regexp_extract(s, _LAST_COMMA, 1), r"\.", "")
+        right = F.regexp_extract(s, _LAST_COMMA, 2)
+        return (
+            F.when(both, F.concat(left, F.lit("."), right))
+            .when(s.contains(","), F.regexp_replace(s, ",", "."))
+            .otherwise(s)
+        )
+
+    cleaned = F.regexp_replace(strip(text), f"[{WS}]|U|\\$", "")
+    digits = F.regexp_replace(let(cleaned, unify), r"[^0-9.\-]", "")
+    return let(digits, lambda s: F.when(s.rlike(_DECIMAL), s.try_cast("double")))
 
 
 def norm_price(cell) -> Column:
     """Price in Argentine notation: '$ 1.234,56' -> 1234.56, 'U$S 12,5' -> 12.5. Numbers pass
     through; booleans give 1.0 or 0.0; unreadable text gives null."""
-    c = col(cell)
-    s = strip(c["text"])
-    s = F.regexp_replace(s, f"[{WS}]|U|\\$", "")
-    both = s.contains(",") & s.contains(".")
-    left = F.regexp_replace(F.regexp_extract(s, r"^(.*),([^,]*)$", 1), r"\.", "")
-    right = F.regexp_extract(s, r"^(.*),([^,]*)$", 2)
-    s = (
-        F.when(both, F.concat(left, F.lit("."), right))
-        .when(s.contains(","), F.regexp_replace(s, ",", "."))
-        .otherwise(s)
-    )
-    s = F.regexp_replace(s, r"[^0-9.\-]", "")
-    parsed = F.when(s.rlike(_DECIMAL), s.try_cast("double"))
-    return (
-        F.when(c.isNull(), F.lit(None).cast("double"))
-        .when(_kind(c).isin("num", "bool"), c["num"])
-        .otherwise(parsed)
-    )
+
+    def body(c: Column) -> Column:
+        return (
+            F.when(c.isNull(), F.lit(None).cast("double"))
+            .when(c["kind"].isin("num", "bool"), c["num"])
+            .otherwise(price_text(c["text"]))
+        )
+
+    return let(cell, body)
 
 
 _FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -83,15 +104,19 @@ _FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 def norm_vat(cell) -> Column:
     """VAT as a fraction: 21, 0.21 and '21%' give 0.21, '10,5' gives 0.105, 'exento' null.
     Values above 1 are divided by 100."""
-    c = col(cell)
-    s = F.regexp_replace(strip(c["text"]), "%$", "")
-    s = strip(F.regexp_replace(s, ",", "."))
-    value = (
-        F.when(c.isNull(), F.lit(None).cast("double"))
-        .when(_kind(c).isin("num", "bool"), c["num"])
-        .otherwise(F.when(s.rlike(_FLOAT_TEXT), s.try_cast("double")))
-    )
-    return F.when(value > 1, value / 100).otherwise(value)
+
+    def parse(s: Column) -> Column:
+        return F.when(s.rlike(_FLOAT_TEXT), s.try_cast("double"))
+
+    def body(c: Column) -> Column:
+        s = strip(F.regexp_replace(F.regexp_replace(strip(c["text"]), "%$", ""), ",", "."))
+        return (
+            F.when(c.isNull(), F.lit(None).cast("double"))
+            .when(c["kind"].isin("num", "bool"), c["num"])
+            .otherwise(let(s, parse))
+        )
+
+    return let(let(cell, body), lambda v: F.when(v > 1, v / 100).otherwise(v))
 
 
 # Packaging words for the sale unit, in priority order; each also matches its plural.
@@ -112,52 +137,79 @@ SALE_UNITS = [
 ]
 
 
+def sale_unit_of_text(text) -> Column:
+    """First packaging word (whole word, plural allowed) of a lower-cased text, else 'un'."""
+
+    def body(t: Column) -> Column:
+        out = F.lit("un")
+        for unit, plural in reversed(SALE_UNITS):
+            words = unit if plural is None else f"{unit}|{plural}"
+            out = F.when(t.rlike(whole_word(words)), F.lit(unit)).otherwise(out)
+        return out
+
+    return let(strip(F.lower(text)), body)
+
+
 def norm_sale_unit(cell) -> Column:
     """Sale unit from packaging words in a raw description (str cells only); default 'un'."""
-    c = col(cell)
-    text = strip(F.lower(c["text"]))
-    out = F.lit("un")
-    for unit, plural in reversed(SALE_UNITS):
-        words = unit if plural is None else f"{unit}|{plural}"
-        out = F.when(text.rlike(whole_word(words)), F.lit(unit)).otherwise(out)
-    return F.when(c.isNotNull() & (_kind(c) == "str"), out).otherwise(F.lit("un"))
+
+    def body(c: Column) -> Column:
+        return F.when(c.isNotNull() & (c["kind"] == "str"), sale_unit_of_text(c["text"])).otherwise(F.lit("un"))
+
+    return let(cell, body)
 
 
 def norm_price_basis(cell) -> Column:
     """Price basis: numbers as codes are printed, text upper-cased and kept when all digits
     or at most 15 characters."""
-    c = col(cell)
-    s = F.upper(strip(c["text"]))
-    return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(_kind(c).isin("num", "bool"), norm_code(c))
-        .when(s.rlike(r"^\p{Nd}+$") | (F.length(s) <= 15), s)
-    )
+
+    def keep(s: Column) -> Column:
+        return F.when(s.rlike(r"^\p{Nd}+$") | (F.length(s) <= 15), s)
+
+    def body(c: Column) -> Column:
+        return (
+            F.when(c.isNull(), F.lit(None).cast("string"))
+            .when(c["kind"].isin("num", "bool"), norm_code(c))
+            .otherwise(let(F.upper(strip(c["text"])), keep))
+        )
+
+    return let(cell, body)
 
 
 def norm_box_quantity(cell) -> Column:
     """Units per box: whole numbers as they are, other positive numbers truncated, text reads
     its digits as one integer ('2 x 12' -> 212), nothing readable gives null."""
-    c = col(cell)
-    num = c["num"]
-    digits = F.regexp_replace(c["text"], "[^0-9]", "")
-    return (
-        F.when(c.isNull(), F.lit(None).cast("bigint"))
-        .when((_kind(c) == "num") & is_whole(num), num.try_cast("decimal(38,0)").try_cast("bigint"))
-        .when((_kind(c) == "num") & (num > 0), F.floor(num.try_cast("decimal(38,4)")).try_cast("bigint"))
-        .when(_kind(c) == "num", F.lit(None).cast("bigint"))
-        .when(_kind(c) == "bool", num.cast("bigint"))
-        .otherwise(F.when(digits != "", digits.try_cast("bigint")))
-    )
+
+    def digits_value(d: Column) -> Column:
+        return F.when(d != "", d.try_cast("bigint"))
+
+    def body(c: Column) -> Column:
+        num = c["num"]
+        return (
+            F.when(c.isNull(), F.lit(None).cast("bigint"))
+            .when((c["kind"] == "num") & is_whole(num), num.try_cast("decimal(38,0)").try_cast("bigint"))
+            .when((c["kind"] == "num") & (num > 0), F.floor(num.try_cast("decimal(38,4)")).try_cast("bigint"))
+            .when(c["kind"] == "num", F.lit(None).cast("bigint"))
+            .when(c["kind"] == "bool", num.cast("bigint"))
+            .otherwise(let(F.regexp_replace(c["text"], "[^0-9]", ""), digits_value))
+        )
+
+    return let(cell, body)
 
 
 def ean_valid(ean) -> Column:
     """EAN-13 check: thirteen ASCII digits, the last equal to (10 - s mod 10) mod 10 where s
     weights the first twelve 1, 3, 1, 3, ..."""
-    e = col(ean)
-    total = None
-    for i in range(12):
-        term = F.substring(e, i + 1, 1).try_cast("int") * (1 if i % 2 == 0 else 3)
-        total = term if total is None else total + term
-    check = F.pmod(F.lit(10) - F.pmod(total, F.lit(10)), F.lit(10))
-    return F.coalesce(e.rlike("^[0-9]{13}$") & (check == F.substring(e, 13, 1).try_cast("int")), F.lit(False))
+
+    def body(e: Column) -> Column:
+        digits = F.transform(F.split(e, ""), lambda d: d.try_cast("int"))
+        total = F.aggregate(
+            F.transform(F.slice(digits, 1, 12), lambda d, i: d * F.when(i % 2 == 0, 1).otherwise(3)),
+            F.lit(0),
+            lambda acc, d: acc + d,
+        )
+        check = F.pmod(F.lit(10) - F.pmod(total, F.lit(10)), F.lit(10))
+        return F.coalesce(e.rlike("^[0-9]{13}$") & (check == F.get(digits, 12)), F.lit(False))
+
+    return let(ean, body)
+

@@ -25,26 +25,30 @@ def sheet_columns(sheets: DataFrame) -> DataFrame:
 
 
 def sheet_layouts(sheets: DataFrame, union: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Per sheet: the file's column count ``n_cols``, the positions of the file's first
-    three columns in this sheet (``lead``) and, per field, the positions to coalesce in
-    order of confidence then file position (``plan``; helper cells sit after the source
-    cells: sheet name at ``width``, inherited title at ``width + 1``).
-
-    ``mapping`` has file_id, name, union_pos, field, confidence for source columns and the
-    helpers (the title helper is forced to categoria at 1.0 here).
+    """Per sheet: the file's column count ``n_cols``; the positions of the file's first
+    three columns in this sheet (``lead``); the union position of every cell including the
+    two helper cells (``col_pos``: sheet name at ``width``, inherited title at
+    ``width + 1``); and, per field, the cell positions to coalesce in order of confidence
+    then union position (``plan``).
+
+    ``mapping`` has file_id, name, union_pos, helper ('sheet', 'title' or null), field and
+    confidence. The title helper is forced to categoria at 1.0 here.
     """
     cols = sheet_columns(sheets).join(union.select("file_id", "name", "union_pos"), ["file_id", "name"])
     n_cols = union.groupBy("file_id").agg(F.count("*").cast("int").alias("n_cols"))
-    lead = (
-        cols.filter(F.col("union_pos") < 3)
-        .groupBy(*SHEET_KEY)
-        .agg(F.transform(F.sort_array(F.collect_list(F.struct("union_pos", "col_idx"))), lambda x: x["col_idx"]).alias("lead"))
+    pos = cols.groupBy(*SHEET_KEY).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("col_idx", "union_pos"))), lambda x: x["union_pos"]).alias("src_pos"),
+        F.transform(
+            F.sort_array(F.collect_list(F.when(F.col("union_pos") < 3, F.struct("union_pos", "col_idx")))),
+            lambda x: x["col_idx"],
+        ).alias("lead"),
     )
-    src = cols.join(mapping.filter(F.col("field").isNotNull()).select("file_id", "name", "field", "confidence"), ["file_id", "name"]).select(
+    source_map = mapping.filter(F.col("helper").isNull() & F.col("field").isNotNull())
+    src = cols.join(source_map.select("file_id", "name", "field", "confidence"), ["file_id", "name"]).select(
         *SHEET_KEY, "field", "confidence", "union_pos", "col_idx"
     )
     s = sheets.join(n_cols, "file_id")
-    helper_map = mapping.filter(F.col("name") == model.SHEET_COLUMN).select("file_id", F.col("field").alias("h_field"), F.col("confidence").alias("h_conf"))
+    helper_map = mapping.filter(F.col("helper") == "sheet").select("file_id", F.col("field").alias("h_field"), F.col("confidence").alias("h_conf"))
     sheet_helper = (
         s.filter("is_workbook")
         .join(helper_map, "file_id")
@@ -63,12 +67,12 @@ def sheet_layouts(sheets: DataFrame, union: DataFrame, mapping: DataFrame) -> Da
     )
     plan = per_field.groupBy(*SHEET_KEY).agg(F.map_from_entries(F.collect_list(F.struct("field", "idxs"))).alias("plan"))
     flags = mapping.groupBy("file_id").agg(
-        F.max(F.col("field") == "codigo").alias("has_code"),
-        F.max(F.col("field") == "descripcion").alias("has_desc"),
-        F.max(F.col("field") == "precio_lista").alias("has_price"),
+        F.bool_or(F.col("field") == "codigo").alias("has_code"),
+        F.bool_or(F.col("field") == "descripcion").alias("has_desc"),
+        F.bool_or(F.col("field") == "precio_lista").alias("has_price"),
     )
     return (
-        s.join(lead, SHEET_KEY, "left")
+        s.join(pos, SHEET_KEY, "left")
         .join(plan, SHEET_KEY, "left")
         .join(flags, "file_id", "left")
         .select(
@@ -78,6 +82,10 @@ def sheet_layouts(sheets: DataFrame, union: DataFrame, mapping: DataFrame) -> Da
             "is_workbook",
             "n_cols",
             F.coalesce("lead", F.array().cast("array<int>")).alias("lead"),
+            F.concat(
+                F.coalesce("src_pos", F.array().cast("array<int>")),
+                F.array(F.when(F.col("is_workbook"), F.col("n_cols")), F.col("n_cols") + 1),
+            ).alias("col_pos"),
             "plan",
             F.coalesce("has_code", F.lit(False)).alias("has_code"),
             F.coalesce("has_desc", F.lit(False)).alias("has_desc"),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tarifa import model
 from tarifa.functions.cells import CELL_SCHEMA, cell_string, non_null_count, str_cell, strip
 from tarifa.functions.text import header_slug
+from tarifa.session import materialize
 
 SHEET_KEY = ["file_id", "sheet_idx"]
 HEADER_ROW_BOUND = 128
@@ -116,7 +117,16 @@ class WorkbookImport:
     @cached_property
     def detected_headers(self) -> DataFrame:
         """Keyword-scored header per sheet with a usable cell in its first rows."""
-        return best_header(header_row_scores(self.rows))
+        return materialize(best_header(header_row_scores(self.rows)))
+
+    @cached_property
+    def header_detection(self) -> DataFrame:
+        """Keyword header row and score of every sheet with a non-null cell (row 0 and a
+        null score when no row of its top is usable)."""
+        with_cell = self.sheets.filter("has_cell").select(*SHEET_KEY)
+        return with_cell.join(self.detected_headers, SHEET_KEY, "left").select(
+            *SHEET_KEY, F.coalesce("header_row", F.lit(0).cast("bigint")).alias("header_row"), "score"
+        )
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -124,8 +134,10 @@ class WorkbookImport:
         if self._override is None:
             return self.detected_headers.select(*SHEET_KEY, "header_row")
         detected = self.detected_headers.select(*SHEET_KEY, F.col("header_row").alias("detected_row"))
-        return detected.join(self._override.select(*SHEET_KEY, "header_row"), SHEET_KEY, "full").select(
-            *SHEET_KEY, F.coalesce("header_row", "detected_row").alias("header_row")
+        return materialize(
+            detected.join(self._override.select(*SHEET_KEY, "header_row"), SHEET_KEY, "full").select(
+                *SHEET_KEY, F.coalesce("header_row", "detected_row").alias("header_row")
+            )
         )
 
     @cached_property
@@ -133,13 +145,13 @@ class WorkbookImport:
         """One row per sheet: name, width, whether it has any value, header row and body size."""
         joined = self.filled_rows.join(self.headers, SHEET_KEY, "left")
         header_row = F.coalesce(F.col("header_row"), F.lit(0).cast("bigint"))
-        return joined.groupBy(*SHEET_KEY).agg(
+        return materialize(joined.groupBy(*SHEET_KEY).agg(
             F.first("sheet_name", ignorenulls=True).alias("sheet_name"),
             F.max("width").alias("width"),
             F.max(F.col("filled") > 0).alias("has_cell"),
             F.first(header_row).alias("header_row"),
             F.count_if((F.col("row_idx") > header_row) & (F.col("filled") > 0)).alias("data_rows"),
-        )
+        ))
 
     @cached_property
     def header_cells(self) -> DataFrame:
@@ -154,13 +166,14 @@ class WorkbookImport:
             F.col("cells"), F.array_repeat(F.lit(None).cast(CELL_SCHEMA), F.col("width"))
         )
         raw = header_raw_names(padded)
-        return hdr.select(*SHEET_KEY, "header_row", raw.alias("raw_names")).withColumn("names", clean_names(F.col("raw_names")))
+        named = hdr.select(*SHEET_KEY, "header_row", raw.alias("raw_names")).withColumn("names", clean_names(F.col("raw_names")))
+        return materialize(named)
 
     @cached_property
     def orphan_titles(self) -> DataFrame:
         """Last non-blank column-0 value above the header of each sheet with body rows."""
         sheets = self.sheets.filter("has_cell AND data_rows > 0").select(*SHEET_KEY, "header_row")
-        top = self.rows.filter(F.col("row_idx") < model.HEADER_SEARCH_ROWS)
+        top = self.rows.filter(F.col("row_idx") < HEADER_ROW_BOUND)
         first = strip(cell_string(F.get(F.col("cells"), 0)))
         cand = (
             top.join(sheets, SHEET_KEY)
@@ -168,9 +181,8 @@ class WorkbookImport:
             .select(*SHEET_KEY, "row_idx", first.alias("title"))
             .filter(F.col("title").isNotNull() & (F.col("title") != ""))
         )
-        return cand.groupBy(*SHEET_KEY).agg(F.max_by(F.struct("row_idx", "title"), "row_idx").alias("t")).select(
-            *SHEET_KEY, F.col("t.row_idx").alias("title_row"), F.col("t.title").alias("title")
-        )
+        best = cand.groupBy(*SHEET_KEY).agg(F.max_by(F.struct("row_idx", "title"), "row_idx").alias("t"))
+        return materialize(best.select(*SHEET_KEY, F.col("t.row_idx").alias("title_row"), F.col("t.title").alias("title")))
 
     @cached_property
     def body(self) -> DataFrame:
@@ -204,6 +216,46 @@ class WorkbookImport:
             "width",
         )
 
+    def file_report(self, files: DataFrame) -> DataFrame:
+        """The sheet report of ``files`` (file_id), with a row (sheet_idx null) for a file
+        without scanned rows, and per-file counts of good and failed sheets."""
+        sheets = self.report.join(files, "file_id", "left_semi")
+        missing = files.join(self.rows.select("file_id").distinct(), "file_id", "left_anti").select(
+            "file_id",
+            F.lit(None).cast("int").alias("sheet_idx"),
+            F.lit(None).cast("string").alias("sheet_name"),
+            F.lit(False).alias("success"),
+            F.lit("Archivo ilegible: sin hojas").alias("error"),
+            F.lit(None).cast("bigint").alias("header_row"),
+            F.lit(None).cast("bigint").alias("table_start"),
+            F.lit(None).cast("double").alias("confidence"),
+            F.lit(None).cast("string").alias("strategy"),
+            F.lit(0).cast("bigint").alias("body_rows"),
+        )
+        cols = ["file_id", "sheet_idx", "sheet_name", "success", "error", "header_row", "table_start", "confidence", "strategy", "body_rows"]
+        out = sheets.select(*cols).unionByName(missing)
+        totals = out.groupBy("file_id").agg(
+            F.count_if("success").alias("sheets_ok"), F.count_if(~F.col("success")).alias("sheets_failed")
+        )
+        return out.join(totals, "file_id")
+
+    @cached_property
+    def imported_cells(self) -> DataFrame:
+        """One row per non-null cell of the imported rows, with its column name."""
+        names = self.good_sheets.select(*SHEET_KEY, "names")
+        rows = self.union_rows.join(names, SHEET_KEY)
+        cells = rows.select(*SHEET_KEY, "sheet_name", "row_idx", "names", F.posexplode("cells").alias("col_idx", "c"))
+        return cells.filter(F.col("c").isNotNull()).select(
+            *SHEET_KEY,
+            "sheet_name",
+            "row_idx",
+            F.col("col_idx").cast("int").alias("col_idx"),
+            F.get(F.col("names"), F.col("col_idx")).alias("name"),
+            "c.kind",
+            "c.text",
+            "c.num",
+        )
+
     @cached_property
     def good_sheets(self) -> DataFrame:
         """Successful sheets with their names, header row and width."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. AQE coalesces small shuffles, splits skewed join
 # partitions and turns joins with a measured-small side into broadcast joins at runtime.
@@ -43,3 +43,29 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     spark.sparkContext.setCheckpointDir(fallback)
     spark.conf.set("spark.checkpoint.dir", fallback)
     return fallback
+
+
+def _local_master(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small side table (per file or per sheet) to the checkpoint folder and return
+    it with its lineage cut, so later plans that join it back stay small.
+
+    The folder is ``spark.checkpoint.dir`` (shared storage on a cluster). When none is set,
+    a local session uses a fresh folder under the system temporary directory; a cluster
+    session must name one.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            spark.sparkContext.setCheckpointDir(configured)
+        elif _local_master(spark):
+            import tempfile
+
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tarifa-checkpoint-"))
+        else:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for the job's side tables")
+    return df.checkpoint(eager=True)

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from functools import cached_property
+
 from tarifa.functions.cells import CELL_SCHEMA
+from tarifa.session import materialize
 
 DELIMITERS = [",", ";", "\t", "|"]
 # Values read as missing.
@@ -70,21 +73,22 @@ class CsvScan:
     def __init__(self, csv_lines: DataFrame):
         self.lines = clean_lines(csv_lines)
 
-    @property
+    @cached_property
     def headers(self) -> DataFrame:
         """Per file: header line number, cleaned header text, delimiter and header fields."""
         first = self.lines.filter(F.col("text") != "").groupBy("file_id").agg(
             F.min_by(F.struct("line_no", "text"), "line_no").alias("h")
         )
         delim = pick_delimiter(F.col("h.text"))
-        return first.select(
+        found = first.select(
             "file_id",
             F.col("h.line_no").alias("header_line"),
             F.col("h.text").alias("header_text"),
             delim.alias("delimiter"),
         ).withColumn("header_fields", split_fields(F.col("header_text"), F.col("delimiter")))
+        return materialize(found)
 
-    @property
+    @cached_property
     def data_lines(self) -> DataFrame:
         """Non-empty lines after the header, with their fields."""
         h = self.headers.select("file_id", "header_line", "delimiter", "header_fields", "header_text")
@@ -157,6 +161,7 @@ class CsvScan:
             .groupBy("file_id")
             .agg(F.map_from_entries(F.collect_list(F.struct("col_idx", "numeric"))).alias("numeric_cols"))
         )
+        typing = materialize(typing)
         rows = d.join(typing, "file_id", "left").select(
             "file_id",
             F.lit(0).alias("sheet_idx"),
@@ -177,14 +182,14 @@ class CsvScan:
         names = F.transform(
             "header_fields", lambda f, i: F.when(f == "", F.concat(F.lit("Unnamed: "), i.cast("string"))).otherwise(f)
         )
-        sheets = self.headers.select(
+        sheets = materialize(self.headers.select(
             "file_id",
             F.lit(0).alias("sheet_idx"),
             F.lit(None).cast("string").alias("sheet_name"),
             F.size("header_fields").cast("int").alias("width"),
             F.col("header_fields").alias("raw_names"),
             dotted_unique(names).alias("names"),
-        )
+        ))
         return rows, sheets
 
 
