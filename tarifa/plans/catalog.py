@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -210,7 +211,9 @@ class CatalogJob:
         sheet-name cell, title cell) tagged with union positions."""
         d = self.scanned.filter(~F.col("is_title"))
         all_cells = helper_cells(F.col("cells"), F.col("layout_sheet_name"), F.col("is_workbook"), F.col("categoria_heredada"))
-        return d.withColumn("all_cells", all_cells)
+        # Read by the file context (three passes), consolidation and the filters: kept once,
+        # spilling to disk when it does not fit in memory.
+        return d.withColumn("all_cells", all_cells).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def title_rows(self) -> DataFrame:

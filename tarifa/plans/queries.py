@@ -10,10 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifa import model
-from tarifa.operators import quality
+from tarifa.functions import classify, values
+from tarifa.functions.cells import cell_string
+from tarifa.functions.text import clean_text_columns
+from tarifa.operators import corpus, enrich, layout, quality
+from tarifa.operators.layout import LayoutProfile
 from tarifa.operators.workbook import WorkbookImport, sheet_inventory
 from tarifa.plans.catalog import CatalogJob
 from tarifa.sources.catalogs import latest_versions, route_uploads
+from tarifa.sources.csv import CsvScan
+from tarifa.sources.styles import scan_styles
 from tarifa.sources.tables import CatalogTables
 
 SHEET_KEY = ["file_id", "sheet_idx"]
@@ -240,3 +246,318 @@ def cell_values(spark: SparkSession, folder: str) -> DataFrame:
     cells = rows.select(F.explode("cells").alias("c")).select("c.kind", "c.text", "c.num")
     return cells.distinct()
 
+
+
+# Per distinct cell value ---------------------------------------------------------------
+
+
+def _distinct_cells(spark: SparkSession, folder: str, with_null: bool = False) -> DataFrame:
+    cells = cell_values(spark, folder)
+    if with_null:
+        return cells
+    return cells.filter(F.col("kind").isNotNull() | F.col("text").isNotNull() | F.col("num").isNotNull())
+
+
+def _cell_struct() -> F.Column:
+    return F.when(F.col("kind").isNotNull(), F.struct("kind", "text", "num"))
+
+
+def _per_cell(spark: SparkSession, folder: str, name: str, fn) -> DataFrame:
+    cells = _distinct_cells(spark, folder)
+    return cells.select("kind", "text", "num", fn(_cell_struct()).alias(name))
+
+
+def norm_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned text of every distinct cell value."""
+    cells = _distinct_cells(spark, folder).withColumn("_s", cell_string(_cell_struct()))
+    return clean_text_columns(cells, {"clean": "_s"}).select("kind", "text", "num", "clean")
+
+
+def norm_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Product-code form of every distinct cell value."""
+    return _per_cell(spark, folder, "codigo", values.norm_code)
+
+
+def norm_ean(spark: SparkSession, folder: str) -> DataFrame:
+    """Barcode digits of every distinct cell value."""
+    return _per_cell(spark, folder, "ean", values.norm_ean)
+
+
+def norm_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Price amount of every distinct cell value."""
+    return _per_cell(spark, folder, "amount", values.norm_price)
+
+
+def norm_vat(spark: SparkSession, folder: str) -> DataFrame:
+    """VAT fraction of every distinct cell value."""
+    return _per_cell(spark, folder, "iva", values.norm_vat)
+
+
+def norm_sale_unit(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale unit of every distinct cell value read as a description."""
+    return _per_cell(spark, folder, "unidad_medida", values.norm_sale_unit)
+
+
+def norm_price_basis(spark: SparkSession, folder: str) -> DataFrame:
+    """Price-basis form of every distinct cell value."""
+    return _per_cell(spark, folder, "unidad_precio", values.norm_price_basis)
+
+
+def norm_box_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """Units-per-box form of every distinct cell value."""
+    return _per_cell(spark, folder, "cantidad_por_caja", values.norm_box_quantity)
+
+
+def ean_checksum(spark: SparkSession, folder: str) -> DataFrame:
+    """Check-digit test of every distinct barcode found in the cells."""
+    eans = _per_cell(spark, folder, "ean", values.norm_ean).select("ean").filter(F.col("ean").isNotNull()).distinct()
+    return eans.select("ean", values.ean_valid(F.col("ean")).alias("valid"))
+
+
+def cell_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Type class of every distinct cell value (null cells included)."""
+    cells = _distinct_cells(spark, folder, with_null=True)
+    return cells.select("kind", "text", "num", classify.cell_type(_cell_struct()).alias("cell_type"))
+
+
+def number_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Number recognition of every distinct cell value (null cells included)."""
+    cells = _distinct_cells(spark, folder, with_null=True)
+    d = cells.select("kind", "text", "num", classify.number_like(_cell_struct()).alias("n"))
+    return d.select("kind", "text", "num", F.coalesce("n.is_number", F.lit(False)).alias("is_number"), F.col("n.value").alias("value"))
+
+
+# CSV and styles ------------------------------------------------------------------------
+
+
+def scan_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-empty fields of every CSV data line with their header names."""
+    return CsvScan(_tables(spark, folder).csv_lines).values()
+
+
+def csv_file_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Dialect, encoding marks and line counts per CSV upload."""
+    return CsvScan(_tables(spark, folder).csv_lines).profile()
+
+
+def scan_cell_styles(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell formatting with default fills read as no fill."""
+    return scan_styles(_tables(spark, folder).cell_styles)
+
+
+# Layout profiling ----------------------------------------------------------------------
+
+
+def _layout(spark: SparkSession, folder: str) -> LayoutProfile:
+    t = _tables(spark, folder)
+    return LayoutProfile(t.sheet_rows, t.cell_styles, t.field_aliases)
+
+
+def row_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell-type counts of the top rows of every sheet."""
+    return layout.row_profile(_tables(spark, folder).sheet_rows)
+
+
+def row_styles(spark: SparkSession, folder: str) -> DataFrame:
+    """Formatting summary per styled row."""
+    return _layout(spark, folder).styles
+
+
+def table_start(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each sheet's table begins."""
+    return _layout(spark, folder).starts
+
+
+def header_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that may hold each sheet's header."""
+    return _layout(spark, folder).candidates
+
+
+def header_taxonomy_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxonomy fit of every header candidate."""
+    return _layout(spark, folder).fit
+
+
+def header_composite_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Composite score of every header candidate."""
+    return _layout(spark, folder).scores
+
+
+def header_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Best candidate and confidence per sheet."""
+    return _layout(spark, folder).confidence
+
+
+def profile_header_detect(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword and profile header choices side by side."""
+    t = _tables(spark, folder)
+    heuristic = WorkbookImport(t.sheet_rows).header_detection.select(*SHEET_KEY, F.col("header_row").alias("heuristic_row"))
+    prof = _layout(spark, folder).confidence.select(*SHEET_KEY, F.col("header_row").alias("profile_row"), F.col("confidence").alias("profile_confidence"))
+    d = heuristic.join(prof, SHEET_KEY, "left")
+    return d.select(*SHEET_KEY, "heuristic_row", "profile_row", "profile_confidence", F.coalesce(F.col("heuristic_row") == F.col("profile_row"), F.lit(False)).alias("agree"))
+
+
+def profile_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Imported cells with the layout-profiling header strategy."""
+    t = _tables(spark, folder)
+    chosen = _layout(spark, folder).chosen_headers()
+    job = CatalogJob(t, formats=("xlsx",), headers=chosen)
+    return job.workbook.imported_cells
+
+
+# Enrichment ----------------------------------------------------------------------------
+
+
+def rule_categorize(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule split of every product category."""
+    return _workbook_job(spark, folder).rule_categorized
+
+
+def category_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct categories numbered into classifier batches."""
+    return _workbook_job(spark, folder).batches
+
+
+def keyword_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyword labels of every batched category."""
+    return _workbook_job(spark, folder).labels
+
+
+def apply_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Category, line and confidence of every product after enrichment."""
+    return _workbook_job(spark, folder).products.select("file_id", "row", "categoria", "linea_producto", "confianza_ia")
+
+
+def classify_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Replies of the keyword classifier to every category batch."""
+    batches = _workbook_job(spark, folder).batches
+    return enrich.classify_batches(batches, enrich.keyword_classifier())
+
+
+def parse_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels per requested category of the latest recorded reply of each batch."""
+    labels, _ = enrich.parse_replies(_tables(spark, folder).classifier_replies)
+    return labels
+
+
+# Quality and reports -------------------------------------------------------------------
+
+
+def product_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict-record check of every product, stamped with the current time."""
+    return quality.product_contract(_full_job(spark, folder).products, F.current_timestamp())
+
+
+def mapping_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Source column, target field and confidence percentage per file."""
+    m = _full_job(spark, folder).mapping
+    title = F.col("helper") == "title"
+    field = F.when(title, F.lit("categoria")).otherwise(F.col("field"))
+    conf = F.when(title, F.lit(1.0)).otherwise(F.col("confidence"))
+    return m.select(
+        "file_id",
+        F.col("name").alias("source_column"),
+        F.coalesce(field, F.lit(model.UNMAPPED_LABEL)).alias("target_field"),
+        F.concat(F.rint(conf * 100).cast("bigint").cast("string"), F.lit("%")).alias("confidence_pct"),
+    )
+
+
+def unmapped_header_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmapped source column names across files, with their nearest synonym."""
+    job = _full_job(spark, folder)
+    m = job.mapping.filter(F.col("helper").isNull() & F.col("field").isNull())
+    sup = corpus.file_suppliers(job.t.catalog_files).select("file_id", "supplier_id")
+    d = m.join(sup, "file_id", "left")
+    return d.groupBy("name").agg(
+        F.countDistinct("file_id").alias("files"),
+        F.countDistinct("supplier_id").alias("suppliers"),
+        F.first(F.when(F.col("below_score") > 0, F.col("below_field")), ignorenulls=True).alias("best_field"),
+        F.max(F.when(F.col("below_score") > 0, F.col("below_score") / 100)).alias("best_score"),
+    )
+
+
+def import_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads that were rejected, failed to import a sheet, or hold no CSV data."""
+    t = _tables(spark, folder)
+    job = CatalogJob(t)
+    ups = route_uploads(t.catalog_files).join(corpus.distinct_uploads(t.catalog_files).select("upload_id", "file_name"), "upload_id")
+    report = job.workbook.file_report(job.accepted.filter(F.col("format") == "xlsx").select("file_id"))
+    per_file = report.groupBy("file_id").agg(
+        F.count_if(~F.col("success")).alias("failed_sheets"),
+        F.count_if("success").alias("ok_sheets"),
+        F.min_by("error", F.when(~F.col("success"), F.struct(F.col("sheet_idx").isNotNull(), F.col("sheet_idx")))).alias("first_error"),
+    )
+    csv_with_data = job.csv.data_lines.select("file_id").distinct().withColumn("has_data", F.lit(True))
+    d = ups.join(per_file, "file_id", "left").join(csv_with_data, "file_id", "left")
+    csv_empty = (F.col("format") == "csv") & F.col("has_data").isNull()
+    failed = ~F.col("accepted") | (F.coalesce("failed_sheets", F.lit(0)) > 0) | csv_empty
+    reason = (
+        F.when(~F.col("accepted"), F.col("error"))
+        .when(F.coalesce("failed_sheets", F.lit(0)) > 0, F.col("first_error"))
+        .otherwise(F.lit("Sin datos después del header"))
+    )
+    return d.filter(failed).select(
+        "upload_id", "file_id", "supplier_id", "file_name", reason.alias("reason"),
+        F.when(F.col("accepted") & (F.col("format") == "xlsx"), F.coalesce("failed_sheets", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("failed_sheets"),
+        F.coalesce("ok_sheets", F.lit(0)).cast("bigint").alias("ok_sheets"),
+    )
+
+
+# Corpus analytics ----------------------------------------------------------------------
+
+
+def _current_files(job: CatalogJob) -> DataFrame:
+    latest = latest_versions(job.t.catalog_files)
+    return latest.join(job.accepted.select("file_id"), "file_id", "left_semi").select("file_id", "supplier_id")
+
+
+def supplier_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Suppliers ranked by the quality of their current price lists."""
+    job = _full_job(spark, folder)
+    return corpus.supplier_quality(job.summary, _current_files(job))
+
+
+def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched categories and lines across the corpus."""
+    return corpus.category_vocabulary(_full_job(spark, folder).products)
+
+
+def cross_supplier_ean_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """List prices of one barcode across suppliers' current lists."""
+    job = _full_job(spark, folder)
+    return corpus.cross_supplier_ean_prices(job.products, _current_files(job))
+
+
+def price_changes_between_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Price changes per code between consecutive versions of a price list."""
+    job = _full_job(spark, folder)
+    ups = corpus.distinct_uploads(job.t.catalog_files).join(job.accepted.select("file_id"), "file_id", "left_semi")
+    return corpus.price_changes(job.products, ups)
+
+
+def supplier_product_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Current record per supplier and product code."""
+    job = _full_job(spark, folder)
+    cands = corpus.master_candidates(job.products, corpus.file_suppliers(job.t.catalog_files))
+    return corpus.upsert_master(cands).drop("upload_ids")
+
+
+def product_match_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The same product across suppliers, by shared barcode or brand and model."""
+    return corpus.product_clusters(_full_job(spark, folder).products)
+
+
+def approx_distinct_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct codes per supplier."""
+    job = _full_job(spark, folder)
+    return corpus.approx_distinct_codes(job.products, corpus.file_suppliers(job.t.catalog_files))
+
+
+def approx_price_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and 90th-percentile prices per category and currency."""
+    return corpus.approx_price_percentiles(_full_job(spark, folder).products)
+
+
+def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Prices far from their category's median."""
+    return corpus.price_outliers(_full_job(spark, folder).products)
