@@ -86,7 +86,7 @@ def _sci_to_python(s: Column) -> Column:
             F.when(frac != "", F.concat(F.lit("."), frac)).otherwise(F.lit("")),
             F.lit("e"),
             F.when(exp < 0, "-").otherwise("+"),
-            F.lpad(F.abs(exp).cast("string"), 2, "0"),
+            F.when(F.abs(exp) < 10, F.concat(F.lit("0"), F.abs(exp).cast("string"))).otherwise(F.abs(exp).cast("string")),
         )
         return F.when((exp >= 0) & (exp < 16), plain_pos).when((exp < 0) & (exp >= -4), plain_neg).otherwise(sci)
 

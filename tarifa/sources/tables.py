@@ -25,6 +25,14 @@ class CatalogTables:
     folder: str
     _cache: dict = field(default_factory=dict, repr=False)
 
+    def restricted(self, files: DataFrame) -> "CatalogTables":
+        """The same tables limited to the files in ``files`` (a file_id column); reference
+        tables stay whole."""
+        out = CatalogTables(self.spark, self.folder)
+        for name in ("catalog_files", "sheet_rows", "cell_styles", "csv_lines"):
+            out._cache[name] = self.table(name).join(files.select("file_id"), "file_id", "left_semi")
+        return out
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
