@@ -335,7 +335,8 @@ class CatalogJob:
             else:
                 cols.append(F.col(name))
         conf = F.when(has, F.col("_new_conf")).cast("double").alias("confianza_ia")
-        return joined.select("file_id", "row", *cols, conf)
+        # Every report and analytic reads the products, some several times.
+        return joined.select("file_id", "row", *cols, conf).persist(StorageLevel.MEMORY_AND_DISK)
 
     # Quality ----------------------------------------------------------------------------
 

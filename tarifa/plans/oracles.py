@@ -30,7 +30,7 @@ FROM u GROUP BY supplier_id, file_name
 SCAN_WORKBOOKS = """
 WITH r AS (
   SELECT file_id, sheet_idx, sheet_name, row_idx, width, cells,
-         len(list_filter(cells, c -> c IS NOT NULL)) AS filled
+         len(list_filter(cells, lambda c: c IS NOT NULL)) AS filled
   FROM sheet_rows)
 SELECT file_id, sheet_idx, any_value(sheet_name) AS sheet_name,
        count(*) FILTER (WHERE NOT (width = 0 AND len(cells) = 0))::BIGINT AS rows,
