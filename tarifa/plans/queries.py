@@ -18,6 +18,7 @@ from tarifa.operators.layout import LayoutProfile
 from tarifa.operators.workbook import WorkbookImport, sheet_inventory
 from tarifa.plans.catalog import CatalogJob
 from tarifa.sources.catalogs import latest_versions, route_uploads
+from tarifa.sources import export
 from tarifa.sources.csv import CsvScan
 from tarifa.sources.styles import scan_styles
 from tarifa.sources.tables import CatalogTables
@@ -448,20 +449,35 @@ def product_contract(spark: SparkSession, folder: str) -> DataFrame:
     return quality.product_contract(_full_job(spark, folder).products, F.current_timestamp())
 
 
-def mapping_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Source column, target field and confidence percentage per file."""
-    m = _full_job(spark, folder).mapping
+def _audit(m: DataFrame) -> DataFrame:
     title = F.col("helper") == "title"
     field = F.when(title, F.lit("categoria")).otherwise(F.col("field"))
     conf = F.when(title, F.lit(1.0)).otherwise(F.col("confidence"))
     return m.select(
         "file_id",
+        "union_pos",
         F.col("name").alias("source_column"),
         F.coalesce(field, F.lit(model.UNMAPPED_LABEL)).alias("target_field"),
         F.concat(F.rint(conf * 100).cast("bigint").cast("string"), F.lit("%")).alias("confidence_pct"),
     )
 
 
+def mapping_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Source column, target field and confidence percentage per file."""
+    return _audit(_full_job(spark, folder).mapping).drop("union_pos")
+
+
+def export_products_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV text of each file's product export, header first (file_id, line_no, line)."""
+    return export.product_csv_lines(_full_job(spark, folder).products)
+
+
+def export_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """One XLSX report per file (and per million products): products, issues, mapping."""
+    job = _full_job(spark, folder)
+    return export.report_workbooks(job.products, job.issues, _audit(job.mapping))
+
+
 def unmapped_header_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Unmapped source column names across files, with their nearest synonym."""
     job = _full_job(spark, folder)
