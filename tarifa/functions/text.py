@@ -18,9 +18,15 @@ def nfkc(values: pd.Series) -> pd.Series:
     return values.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else None)
 
 
+# Characters NFKC leaves unchanged on their own: ASCII and the Latin-1 letters and symbols
+# without a compatibility mapping (so accented Spanish text stays on the JVM). The Latin-1
+# characters left out (no-break space, ª, º, ², ³, ¹, ¼, ½, ¾, µ and the spacing accents
+# ¨ ¯ ´ ¸) do change, as does anything beyond Latin-1 (combining marks included).
+NFKC_STABLE = r"\x00-\x7F\xA1-\xA7\xA9\xAB-\xAE\xB0\xB1\xB6\xB7\xBB\xBF-\xFF"
+
+
 def _needs_nfkc(c: Column) -> Column:
-    # Pure ASCII text is already in NFKC form; only other text goes through Python.
-    return c.rlike(r"[^\x00-\x7F]")
+    return c.rlike(f"[^{NFKC_STABLE}]")
 
 
 def _finish_text(s: Column) -> Column:

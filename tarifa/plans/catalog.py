@@ -207,13 +207,17 @@ class CatalogJob:
 
     @cached_property
     def sections(self) -> DataFrame:
-        """Non-title union rows with the inherited title and all their cells (source cells,
-        sheet-name cell, title cell) tagged with union positions."""
+        """Non-title union rows with the inherited title, their row ordinal (``ord``),
+        product number (``row``), filter flags and all cells (source cells, sheet-name cell,
+        title cell). Per-sheet layout columns are left out and joined back where needed."""
         d = self.scanned.filter(~F.col("is_title"))
         all_cells = helper_cells(F.col("cells"), F.col("layout_sheet_name"), F.col("is_workbook"), F.col("categoria_heredada"))
+        slim = d.select(
+            *ROW_KEY, "ord", "row", "keep", "keep_identified", "keep_priced", "keep_not_header", "categoria_heredada", all_cells.alias("all_cells")
+        )
         # Read by the file context (three passes), consolidation and the filters: kept once,
         # spilling to disk when it does not fit in memory.
-        return d.withColumn("all_cells", all_cells).persist(StorageLevel.MEMORY_AND_DISK)
+        return slim.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def title_rows(self) -> DataFrame:
@@ -226,7 +230,8 @@ class CatalogJob:
 
     @cached_property
     def context_values(self) -> DataFrame:
-        return ctx.context_values(self.sections.select("file_id", "ord", "all_cells", "col_pos"))
+        positions = self.layouts.select(*SHEET_KEY, "col_pos")
+        return ctx.context_values(self.sections.join(positions, SHEET_KEY).select("file_id", "ord", "all_cells", "col_pos"))
 
     @cached_property
     def imported_files(self) -> DataFrame:
@@ -244,7 +249,8 @@ class CatalogJob:
     def consolidated_rows(self) -> DataFrame:
         """Every section row with ``c_<field>``: the consolidated cell of each taxonomy field."""
         cells = [field_value(F.col("plan"), F.col("all_cells"), f).alias(f"c_{f}") for f in model.FIELD_NAMES]
-        return self.sections.select(*ROW_KEY, "row", "keep", *cells)
+        plans = self.layouts.select(*SHEET_KEY, "plan")
+        return self.sections.join(plans, SHEET_KEY).select(*ROW_KEY, "row", "keep", *cells)
 
     @cached_property
     def consolidated(self) -> DataFrame:

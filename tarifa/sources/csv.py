@@ -57,7 +57,10 @@ def split_fields(text: Column, delim: Column) -> Column:
     inside a quoted field stands for one quote)."""
     outside_quotes = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
     escaped = F.when(delim == "|", F.lit("\\|")).when(delim == "\t", F.lit("\\t")).otherwise(delim)
-    parts = F.split(text, F.concat(escaped, F.lit(outside_quotes)), -1)
+    # Lines without quotes (most of them) split on the plain delimiter; the quote-aware
+    # pattern, which rescans the rest of the line at each delimiter, is kept for the others.
+    quoted = F.split(text, F.concat(escaped, F.lit(outside_quotes)), -1)
+    parts = F.when(text.contains('"'), quoted).otherwise(F.split(text, escaped, -1))
 
     def unquote(f):
         quoted = f.rlike('^"[\\s\\S]*"$') & (F.length(f) >= 2)

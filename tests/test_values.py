@@ -121,3 +121,30 @@ def test_round_cents(spark, x):
 
     got = spark.createDataFrame([(x,)], "x double").select(round_cents(F.col("x"))).first()[0]
     assert got == round(x * 100) / 100 or math.isclose(got, round(x, 2))
+
+
+def test_nfkc_stable_set_is_exact():
+    import re
+    import unicodedata
+
+    from tarifa.functions.text import NFKC_STABLE
+
+    stable = re.compile(f"[{NFKC_STABLE}]")
+    # Every character in the set is left unchanged; every Latin-1 letter or symbol that
+    # changes is outside it (C1 controls are outside too, which only costs a Python call).
+    for cp in range(0x100):
+        ch = chr(cp)
+        changes = unicodedata.normalize("NFKC", ch) != ch
+        if stable.fullmatch(ch):
+            assert not changes, hex(cp)
+        elif cp >= 0xA0:
+            assert changes, hex(cp)
+
+
+def test_csv_split(spark):
+    from tarifa.sources.csv import split_fields
+
+    rows = [('a,"b,c",d', ","), ('"x ""q""";y;', ";"), ("p|q||r", "|"), ("1\t2", "\t"), ('"",', ",")]
+    df = spark.createDataFrame(rows, "t string, d string")
+    got = [r[0] for r in df.select(split_fields(F.col("t"), F.col("d"))).collect()]
+    assert got == [["a", "b,c", "d"], ['x "q"', "y", ""], ["p", "q", "", "r"], ["1", "2"], ["", ""]]
