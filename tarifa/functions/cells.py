@@ -22,19 +22,29 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_CHEAP_FUNCTIONS = {"get", "element_at", "try_element_at"}
+
+
+def _simple_node(node) -> bool:
+    kind = node.getClass().getSimpleName()
+    if kind in ("UnresolvedAttribute", "Literal", "UnresolvedNamedLambdaVariable"):
+        return True
+    if kind == "UnresolvedExtractValue":
+        return _simple_node(node.child()) and _simple_node(node.extraction())
+    if kind == "UnresolvedFunction" and str(node.functionName()).lower() in _CHEAP_FUNCTIONS:
+        args = node.arguments()
+        return all(_simple_node(args.apply(i)) for i in range(args.size()))
+    return False
+
+
 def is_simple(c: Column) -> bool:
-    """True for a plain column reference, a field of one, or a literal."""
+    """True for column references, literals, lambda variables and element or field access
+    of those: expressions cheap enough to repeat inside a helper. Anything else (or an
+    expression that cannot be inspected) counts as not simple."""
     try:
-        expr = c._jc.expr()
+        return _simple_node(c._jc.node())
     except Exception:
         return False
-    kind = expr.getClass().getSimpleName()
-    if kind in ("UnresolvedAttribute", "Literal", "AttributeReference"):
-        return True
-    if kind == "UnresolvedExtractValue":
-        child = expr.child().getClass().getSimpleName()
-        return child in ("UnresolvedAttribute", "AttributeReference")
-    return False
 
 
 def let(value, body) -> Column:

@@ -97,13 +97,17 @@ def sheet_layouts(sheets: DataFrame, union: DataFrame, mapping: DataFrame) -> Da
 def field_value(plan: Column, cells: Column, field: str) -> Column:
     """First non-empty cell among the positions mapped to ``field``, in plan order."""
     idxs = F.try_element_at(plan, F.lit(field))
-    return F.get(F.filter(F.transform(idxs, lambda i: F.get(cells, i)), lambda c: c.isNotNull()), 0)
+    # Most fields come from one column: read it directly; rivals need the ordered search.
+    single = F.get(cells, F.get(idxs, 0))
+    rivals = F.get(F.filter(F.transform(idxs, lambda i: F.get(cells, i)), lambda c: c.isNotNull()), 0)
+    return F.when(F.size(idxs) == 1, single).otherwise(rivals)
 
 
 def title_candidate(cells: Column, lead: Column) -> Column:
     """First non-empty stripped value among the file's first three columns."""
-    vals = F.transform(lead, lambda i: strip(cell_string(F.get(cells, i))))
-    return F.get(F.filter(vals, lambda s: s.isNotNull() & (s != "")), 0)
+    # The lead holds at most three positions; no higher-order function is needed.
+    vals = [F.nullif(strip(cell_string(F.get(cells, F.get(lead, k)))), F.lit("")) for k in range(3)]
+    return F.coalesce(*vals)
 
 
 def is_title_row(cells: Column, n_cols: Column, is_workbook: Column, title: Column) -> Column:
