@@ -28,7 +28,12 @@ def test_job_matches_sql(spark, data_dir, name, scale):
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     expected = con.execute(ORACLE_SQL[name]).fetchall()
-    df = getattr(Q, name)(spark, folder)
+    job = getattr(Q, name, None)
+    if job is None:
+        from tarifa.streaming import intake
+
+        job = getattr(intake, name)
+    df = job(spark, folder)
     got = [tuple(norm(v) for v in r) for r in df.collect()]
     want = [tuple(norm(v) for v in r) for r in expected]
     assert sorted(got, key=repr) == sorted(want, key=repr)
