@@ -114,10 +114,16 @@ class WorkbookImport:
     def filled_rows(self) -> DataFrame:
         return self.rows.withColumn("filled", non_null_count("cells"))
 
+    @cached_property
+    def top_rows(self) -> DataFrame:
+        """The first rows of every sheet (where any header strategy looks), read from the
+        row table once and kept as a small table for the header, name and title steps."""
+        return materialize(self.rows.filter(F.col("row_idx") < HEADER_ROW_BOUND).select(*SHEET_KEY, "row_idx", "width", "cells"))
+
     @cached_property
     def detected_headers(self) -> DataFrame:
         """Keyword-scored header per sheet with a usable cell in its first rows."""
-        return materialize(best_header(header_row_scores(self.rows)))
+        return materialize(best_header(header_row_scores(self.top_rows)))
 
     @cached_property
     def header_detection(self) -> DataFrame:
@@ -158,7 +164,7 @@ class WorkbookImport:
         """The header row of each sheet with a value, with raw and clean column names."""
         sheets = self.sheets.filter("has_cell").select(*SHEET_KEY, "header_row", "width")
         # Header rows lie near the top of a sheet (either strategy looks at most 103 rows deep).
-        top = self.rows.filter(F.col("row_idx") < HEADER_ROW_BOUND).select(*SHEET_KEY, "row_idx", "cells")
+        top = self.top_rows.select(*SHEET_KEY, "row_idx", "cells")
         hdr = sheets.join(
             top.withColumnRenamed("row_idx", "header_row"), [*SHEET_KEY, "header_row"], "left"
         )
@@ -173,7 +179,7 @@ class WorkbookImport:
     def orphan_titles(self) -> DataFrame:
         """Last non-blank column-0 value above the header of each sheet with body rows."""
         sheets = self.sheets.filter("has_cell AND data_rows > 0").select(*SHEET_KEY, "header_row")
-        top = self.rows.filter(F.col("row_idx") < HEADER_ROW_BOUND)
+        top = self.top_rows
         first = strip(cell_string(F.get(F.col("cells"), 0)))
         cand = (
             top.join(sheets, SHEET_KEY)
