@@ -1,0 +1,35 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tarifa.session import materialize
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``links`` (a, b): root is the smallest node reachable.
+
+    Alternates large-star and small-star steps: each links a node's neighbours to the
+    smallest of them, so paths shorten by more than half per round and a hub with many
+    neighbours is only ever reduced to its minimum. Each round is checkpointed. Links of a
+    node with itself keep that node in the result.
+    """
+    nodes = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges, before = nodes.filter("a != b"), None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
+        edges = materialize(small.select("e.a", "e.b").filter("a != b").distinct())
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    every = nodes.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return every.join(edges.select(F.col("a").alias("node"), F.col("b").alias("root")), "node", "left").select(
+        "node", F.coalesce("root", "node").alias("root")
+    )
