@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. AQE coalesces small shuffles, splits skewed join
@@ -12,6 +14,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -25,47 +28,29 @@ def build_session(master: str | None = None, app_name: str = "tarifa", conf: dic
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    return spark.sparkContext.getCheckpointDir()
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder; set ``fallback`` only when none is configured."""
-    current = checkpoint_dir(spark)
-    if current:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    spark.sparkContext.setCheckpointDir(fallback)
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    return fallback
+def shared_folder(spark: SparkSession) -> str:
+    """The session's own folder for tables between steps, inside ``spark.checkpoint.dir``.
 
-
-def _local_master(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    On a cluster the setting must name storage that all executors share. A local session
+    without one gets a new folder under the system's temporary directory.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not context.master.startswith("local[") and context.master != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="tarifa-checkpoint-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a small side table (per file or per sheet) to the checkpoint folder and return
-    it with its lineage cut, so later plans that join it back stay small.
+    """Write ``df`` to the shared folder and return it with its lineage cut, so that plans that
+    use it several times stay small and read the same rows each time.
 
-    The folder is ``spark.checkpoint.dir`` (shared storage on a cluster). When none is set,
-    a local session uses a fresh folder under the system temporary directory; a cluster
-    session must name one.
+    With ``spark.cleaner.referenceTracking.cleanCheckpoints`` Spark removes the files once the
+    frame is no longer used.
     """
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            spark.sparkContext.setCheckpointDir(configured)
-        elif _local_master(spark):
-            import tempfile
-
-            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tarifa-checkpoint-"))
-        else:
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for the job's side tables")
+    shared_folder(df.sparkSession)
     return df.checkpoint(eager=True)
