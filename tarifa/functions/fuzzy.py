@@ -37,14 +37,25 @@ def partial_ratio(a: str, b: str) -> float:
         return 0.0
     short, long_ = (a, b) if len(a) <= len(b) else (b, a)
     n = len(short)
-    best = 0.0
+    masks: dict[str, int] = {}
+    for i, ch in enumerate(short):
+        masks[ch] = masks.get(ch, 0) | (1 << i)
+    full = (1 << n) - 1
+    places = [masks.get(ch, 0) for ch in long_]
+    best, usable = 0, n - places[:n].count(0)
     for start in range(len(long_) - n + 1):
-        score = ratio(short, long_[start : start + n])
-        if score > best:
-            best = score
-            if best == 100.0:
-                break
-    return best
+        if start:
+            usable += (places[start + n - 1] != 0) - (places[start - 1] != 0)
+        if usable <= best:  # too few characters in common to beat the best window
+            continue
+        v = full
+        for m in places[start : start + n]:
+            u = v & m
+            v = ((v + u) | (v - u)) & full
+        best = max(best, n - v.bit_count())
+        if best == n:
+            break
+    return 100.0 * best / n
 
 
 def _sorted_tokens(s: str) -> str:
@@ -81,6 +92,16 @@ def weighted_ratio(a: str, b: str) -> float:
     return max(base, scale * partial, 0.95 * scale * ptoken)
 
 
+def score_bound(la: int, lb: int) -> float:
+    """The highest ``weighted_ratio`` that strings of these lengths can have."""
+    if not la or not lb:
+        return 0.0
+    r = max(la, lb) / min(la, lb)
+    if r < 1.5:
+        return 100.0
+    return max(200.0 * min(la, lb) / (la + lb), 60.0 if r > 8 else 90.0)
+
+
 def best_match(query: str, synonyms: Sequence[tuple[str, str]], threshold: float):
     """Best synonym for ``query`` (stripped, lower-cased by the caller).
 
@@ -90,6 +111,9 @@ def best_match(query: str, synonyms: Sequence[tuple[str, str]], threshold: float
     best = (None, -1.0)
     below = (None, -1.0)
     for synonym, fld in synonyms:
+        most = score_bound(len(query), len(synonym))
+        if most <= best[1] and min(most, threshold) <= below[1]:
+            continue
         score = weighted_ratio(query, synonym)
         if score >= threshold:
             if score > best[1]:

@@ -14,8 +14,7 @@ from tarifa.functions.cells import WS, double_repr, let, nullif_empty, strip, wh
 
 def is_whole(x) -> Column:
     def body(v: Column) -> Column:
-        d = v.try_cast("decimal(38,4)")
-        return ~F.isnan(v) & (F.abs(v) != float("inf")) & (F.floor(d) == d)
+        return ~F.isnan(v) & (F.abs(v) != float("inf")) & (F.rint(v) == v)
 
     return let(x, body)
 
@@ -25,6 +24,11 @@ def integer_digits(x) -> Column:
     return F.col(x).try_cast("decimal(38,0)").cast("string") if isinstance(x, str) else x.try_cast("decimal(38,0)").cast("string")
 
 
+def truncated(x: Column) -> Column:
+    """The whole part of a double, toward zero, as an exact decimal."""
+    return (x - x % 1).try_cast("decimal(38,0)")
+
+
 def norm_code(cell) -> Column:
     """Product code: whole numbers print without '.0', other numbers in decimal form, text is
     stripped (leading zeros kept), dates keep their text, booleans True/False."""
@@ -48,10 +52,9 @@ def norm_ean(cell) -> Column:
     ASCII digits; booleans and empty results give null."""
 
     def body(c: Column) -> Column:
-        truncated = F.floor(F.abs(c["num"]).try_cast("decimal(38,4)")).cast("string")
         raw = (
             F.when(c.isNull(), F.lit(None).cast("string"))
-            .when(c["kind"] == "num", truncated)
+            .when(c["kind"] == "num", truncated(F.abs(c["num"])).cast("string"))
             .when(c["kind"] == "bool", F.lit(None).cast("string"))
             .otherwise(c["text"])
         )
@@ -188,7 +191,7 @@ def norm_box_quantity(cell) -> Column:
         return (
             F.when(c.isNull(), F.lit(None).cast("bigint"))
             .when((c["kind"] == "num") & is_whole(num), num.try_cast("decimal(38,0)").try_cast("bigint"))
-            .when((c["kind"] == "num") & (num > 0), F.floor(num.try_cast("decimal(38,4)")).try_cast("bigint"))
+            .when((c["kind"] == "num") & (num > 0), truncated(num).try_cast("bigint"))
             .when(c["kind"] == "num", F.lit(None).cast("bigint"))
             .when(c["kind"] == "bool", num.cast("bigint"))
             .otherwise(let(F.regexp_replace(c["text"], "[^0-9]", ""), digits_value))

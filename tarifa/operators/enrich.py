@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from tarifa import model
 from tarifa.functions.cells import strip
-from tarifa.operators.joins import bounded_broadcast
 from tarifa.operators.ordered import rank_by_range
 
 
@@ -31,7 +30,7 @@ def _not_blank(c: Column) -> Column:
 def rule_labels(categories: DataFrame, line_rules: DataFrame) -> DataFrame:
     """For each distinct stripped category ``c``: the first rule keyword (by priority)
     contained in its upper-case form, with every occurrence deleted (ends stripped)."""
-    rules = bounded_broadcast(line_rules.select("priority", "keyword", F.upper("keyword").alias("kw_upper")))
+    rules = line_rules.select("priority", "keyword", F.upper("keyword").alias("kw_upper"))
     u = F.upper(F.col("c"))
     hits = categories.join(rules, F.contains(u, F.col("kw_upper")))
     best = hits.groupBy("c").agg(F.min_by(F.struct("keyword", "kw_upper"), "priority").alias("rule"))
@@ -145,7 +144,10 @@ def parse_replies(classifier_replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Labels per requested category of each batch's latest reply, and one error row per
     failed batch (null reply, invalid JSON or a top level that is not an object)."""
     latest = latest_replies(classifier_replies)
-    parsed = latest.withColumn("_json", F.try_parse_json(reply_body(F.col("response"))))
+    # As the one element of a list, a value with text after it is no valid JSON.
+    listed = F.try_parse_json(F.concat(F.lit("["), reply_body(F.col("response")), F.lit("]")))
+    parsed = latest.withColumn("_listed", listed).withColumn("_items", F.expr("try_cast(_listed AS array<variant>)"))
+    parsed = parsed.withColumn("_json", F.when(F.size("_items") == 1, F.col("_items")[0]))
     obj = F.expr("try_cast(_json AS map<string, variant>)")
     parsed = parsed.withColumn("_obj", obj)
     ok = F.col("_obj").isNotNull()

@@ -15,9 +15,6 @@ from pyspark.sql import types as T
 from tarifa import model
 from tarifa.functions.cells import strip
 from tarifa.functions.fuzzy import best_match
-from tarifa.operators.joins import bounded_broadcast
-
-MAX_SYNONYMS = 10_000
 
 MATCH_TYPE = T.StructType(
     [
@@ -50,12 +47,8 @@ class NameMatcher:
         self.threshold = threshold
 
     def synonym_list(self) -> list[tuple[str, str]]:
-        """Synonyms in tie-break order, for the scorer. The table is reference data of a
-        checked, small size."""
-        rows = self.synonyms.orderBy("ord").limit(MAX_SYNONYMS + 1).collect()
-        if len(rows) > MAX_SYNONYMS:
-            raise ValueError(f"synonym table larger than {MAX_SYNONYMS} entries")
-        return [(r["alias"], r["field"]) for r in rows]
+        """Synonyms in tie-break order, for the scorer. The table is hand-kept reference data."""
+        return [(r["alias"], r["field"]) for r in self.synonyms.orderBy("ord").collect()]
 
     def fuzzy_udf(self, threshold: float):
         synonyms = self.synonym_list()
@@ -70,13 +63,15 @@ class NameMatcher:
 
     def exact(self, names: DataFrame, name_col: str = "name") -> DataFrame:
         """Add ``exact_field`` (null without a match)."""
-        syn = bounded_broadcast(self.synonyms.select(F.col("alias").alias("_q"), F.col("field").alias("exact_field")))
+        syn = self.synonyms.select(F.col("alias").alias("_q"), F.col("field").alias("exact_field"))
         return names.withColumn("_q", query_key(name_col)).join(syn, "_q", "left").drop("_q")
 
     def fuzzy_scores(self, names: DataFrame, name_col: str = "name", threshold: float | None = None) -> DataFrame:
         """Best synonym per distinct query of ``names``: columns ``_q`` and ``m`` (the match)."""
         th = self.threshold if threshold is None else threshold
-        distinct = names.select(query_key(name_col).alias("_q")).distinct()
+        tasks = max(names.sparkSession.sparkContext.defaultParallelism, int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        # Scoring is slow per name, so names spread over all tasks however few bytes they are.
+        distinct = names.select(query_key(name_col).alias("_q")).distinct().repartition(tasks, "_q")
         return distinct.withColumn("m", self.fuzzy_udf(th)(F.col("_q")))
 
     def map_names(self, names: DataFrame, name_col: str = "name", threshold: float | None = None) -> DataFrame:

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarifa.session import materialize
+
 DEFAULT_BLOCK_ROWS = 1 << 16
 
 
@@ -87,7 +89,8 @@ def rank_by_range(df: DataFrame, group: list[str], order: list[Column | str], ou
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     keys = [F.col(c) for c in group] + order_cols
-    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    # Stored once: each evaluation would sample range bounds of its own.
+    ranged = materialize(df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()))
     local_w = Window.partitionBy("_pid", *group).orderBy(*order_cols)
     local = ranged.withColumn("_local", F.row_number().over(local_w))
     sizes = local.groupBy("_pid", *group).agg(F.count("*").alias("_n"))

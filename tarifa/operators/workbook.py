@@ -118,7 +118,12 @@ class WorkbookImport:
     def top_rows(self) -> DataFrame:
         """The first rows of every sheet (where any header strategy looks), read from the
         row table once and kept as a small table for the header, name and title steps."""
-        return materialize(self.rows.filter(F.col("row_idx") < HEADER_ROW_BOUND).select(*SHEET_KEY, "row_idx", "width", "cells"))
+        top = self.rows.select(*SHEET_KEY, "row_idx", "width", "cells")
+        if self._override is None:
+            return materialize(top.filter(F.col("row_idx") < HEADER_ROW_BOUND))
+        chosen = self._override.select(*SHEET_KEY, F.col("header_row").alias("_header"))  # may lie further down
+        last = F.greatest(F.lit(HEADER_ROW_BOUND - 1), F.coalesce("_header", F.lit(0)))
+        return materialize(top.join(chosen, SHEET_KEY, "left").filter(F.col("row_idx") <= last).drop("_header"))
 
     @cached_property
     def detected_headers(self) -> DataFrame:

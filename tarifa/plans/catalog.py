@@ -268,8 +268,9 @@ class CatalogJob:
 
     @cached_property
     def normalized(self) -> DataFrame:
+        """Normalized products; stored, since categories, rules and products all read them."""
         with_cur = self.kept.join(self.currency, "file_id", "left")
-        return normalize_products(with_cur, self.brands)
+        return materialize(normalize_products(with_cur, self.brands))
 
     @cached_property
     def categories(self) -> DataFrame:
@@ -303,7 +304,7 @@ class CatalogJob:
     def labels(self) -> DataFrame:
         if self._labels is not None:
             return self._labels
-        return enrich.keyword_labels(self.batches.select("category"))
+        return enrich.keyword_labels(self.categories.select(F.col("key").alias("category")).distinct())
 
     @cached_property
     def products(self) -> DataFrame:

@@ -105,7 +105,7 @@ FROM u GROUP BY 1
 # White space as Python's str.strip() sees it, for RE2.
 _WS = r"\s\p{Z}\x0b\x1c-\x1f\x85"
 
-CELL_TYPES = f"""
+CELL_TYPES = rf"""
 WITH c AS (SELECT DISTINCT u.c.kind AS kind, u.c.text AS text, u.c.num AS num FROM sheet_rows, unnest(cells) AS u(c)),
 s AS (SELECT kind, text, num, regexp_replace(text, '^[{_WS}]+|[{_WS}]+$', '', 'g') AS t FROM c)
 SELECT kind, text, num,
@@ -127,7 +127,7 @@ SELECT kind, text, num,
 FROM s
 """
 
-NORM_PRICE = f"""
+NORM_PRICE = rf"""
 WITH c AS ({DISTINCT_CELLS}),
 s AS (SELECT kind, text, num,
              regexp_replace(regexp_replace(text, '^[{_WS}]+|[{_WS}]+$', '', 'g'), '[{_WS}]|U|\$', '', 'g') AS t FROM c),
@@ -143,7 +143,7 @@ SELECT kind, text, num,
 FROM v
 """
 
-NORM_VAT = f"""
+NORM_VAT = rf"""
 WITH c AS ({DISTINCT_CELLS}),
 s AS (SELECT kind, text, num,
              regexp_replace(

@@ -488,7 +488,7 @@ def unmapped_header_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
         F.countDistinct("file_id").alias("files"),
         F.countDistinct("supplier_id").alias("suppliers"),
         F.first(F.when(F.col("below_score") > 0, F.col("below_field")), ignorenulls=True).alias("best_field"),
-        F.max(F.when(F.col("below_score") > 0, F.col("below_score") / 100)).alias("best_score"),
+        F.max(F.when(F.col("below_score") > 0, F.col("below_score"))).alias("best_score"),
     )
 
 

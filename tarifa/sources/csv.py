@@ -55,11 +55,11 @@ def pick_delimiter(header: Column) -> Column:
 def split_fields(text: Column, delim: Column) -> Column:
     """Split a line on delimiters outside double quotes, then unquote each field ('""'
     inside a quoted field stands for one quote)."""
-    outside_quotes = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
     escaped = F.when(delim == "|", F.lit("\\|")).when(delim == "\t", F.lit("\\t")).otherwise(delim)
-    # Lines without quotes (most of them) split on the plain delimiter; the quote-aware
-    # pattern, which rescans the rest of the line at each delimiter, is kept for the others.
-    quoted = F.split(text, F.concat(escaped, F.lit(outside_quotes)), -1)
+    # Each field with the delimiter before it: quoted up to the next delimiter or the end, or
+    # else anything up to the next delimiter, where quotes are ordinary characters.
+    field = F.concat(escaped, F.lit('("(?:[^"]++|"")*+"(?='), escaped, F.lit("|$)|[^"), escaped, F.lit("]*+)"))
+    quoted = F.regexp_extract_all(F.concat(delim, text), field, F.lit(1))
     parts = F.when(text.contains('"'), quoted).otherwise(F.split(text, escaped, -1))
 
     def unquote(f):

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifa.plans.catalog import CatalogJob
-from tarifa.session import materialize
+from tarifa.session import materialize, shared_folder
 from tarifa.sources.catalogs import SUPPORTED_FORMATS
 from tarifa.sources.tables import CatalogTables
 
@@ -41,11 +42,7 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a stream under the session's checkpoint folder."""
-    root = spark.sparkContext.getCheckpointDir()
-    if root is None:
-        materialize(spark.range(1))
-        root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def upload_intake(spark: SparkSession, folder: str, state_dir: str) -> DataFrame:
@@ -100,9 +97,15 @@ class IncrementalCatalog:
         return f"{self.state}/{name}"
 
     def processed(self) -> DataFrame | None:
+        return self._stored("processed")
+
+    def _stored(self, name: str) -> DataFrame | None:
+        """A table of earlier runs; None only if there is none yet."""
         try:
-            return self.spark.read.parquet(self._path("processed"))
-        except Exception:
+            return self.spark.read.parquet(self._path(name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
@@ -124,6 +127,8 @@ class IncrementalCatalog:
         summary = job.summary.join(new, "file_id").withColumnRenamed("upload_id", "processed_upload_id")
         summary.write.mode("overwrite").parquet(self._path(f"summary/{part}"))
         new.write.mode("overwrite").parquet(self._path(f"processed/{part}"))
+        for kept in (job.products, job.sections):
+            kept.unpersist()
 
     def run(self) -> None:
         """Consume every notification available now, then stop."""
@@ -139,9 +144,10 @@ class IncrementalCatalog:
     def summary(self) -> DataFrame:
         """Per processed file: its summary line and the upload that brought it."""
         cols = ["file_id", "processed_upload_id", "total_rows", "valid_rows", "error_rows", "warning_rows", "duplicate_count", "quality_score"]
-        try:
-            return self.spark.read.parquet(self._path("summary")).select(*cols, "uploaded_at", "received_at")
-        except Exception:
+        stored = self._stored("summary")
+        if stored is not None:
+            return stored.select(*cols, "uploaded_at", "received_at")
+        else:
             schema = "file_id string, processed_upload_id bigint, total_rows bigint, valid_rows bigint, error_rows bigint, warning_rows bigint, duplicate_count bigint, quality_score double, uploaded_at timestamp, received_at timestamp"
             return self.spark.createDataFrame([], schema)
 
