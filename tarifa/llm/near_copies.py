@@ -7,7 +7,8 @@ word n-grams. The work runs in three steps:
    copies costs as much as one text.
 2. A set is cut into parts by the hash of its n-grams. Linked sets differ in at most D
    n-grams, so with more than D filled parts they share a whole part. Classes that share a
-   part meet in the neighbourhood of the smallest class that has it.
+   part meet in the neighbourhood of the smallest class that has it. Common parts are left
+   out as long as more than D others remain.
 3. Each neighbourhood builds a signature tree: nodes hold the OR of their sets' token
    bitmaps and the range of their sizes. A dual traversal drops node pairs whose largest
    possible overlap is too small; an exact count follows for the pairs that stay. Pairs
@@ -31,6 +32,8 @@ from tarifa.session import materialize
 
 #: Largest number of classes that one task compares at once.
 BLOCK = 4096
+#: Sets that share a part before it counts as common.
+COMMON = 8
 #: Bytes of a text that are hashed at once.
 SPAN = 1 << 18
 #: Longest token bitmap of a signature; up to so many shared n-grams its overlaps are exact.
@@ -115,13 +118,14 @@ def size_classes(percent: int) -> Callable[[int], list[tuple[int, int]]]:
     return reached
 
 
-def part_keys(grams: np.ndarray, percent: int, reached: Callable) -> np.ndarray:
+def part_keys(grams: np.ndarray, percent: int, reached: Callable) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the set's parts; linked sets that aren't equal have one in common.
 
     If a set fills no more parts than linked sets can differ in, its single n-grams are keys
-    too: two such sets meet there.
+    too: two such sets meet there. With each key comes its size class (upper half) and how many
+    parts of that class the set can spare and still share one with every linked set (lower half).
     """
-    keys = []
+    keys, spare = [np.empty(0, np.uint64)], []
     for least, most in reached(len(grams)):
         apart = most_different(most, most, percent)
         if not apart:
@@ -133,7 +137,8 @@ def part_keys(grams: np.ndarray, percent: int, reached: Callable) -> np.ndarray:
         keys.append(mixed(np.add.reduceat(mixed(grams), first) + own[first] * np.uint64(FACTOR) + salt))
         if len(first) <= apart:
             keys.append(mixed(grams ^ salt))
-    return np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
+        spare += [(least << 32) + max(0, len(first) - apart - 1)] * (len(first) + (len(grams) if len(first) <= apart else 0))
+    return np.concatenate(keys).view(np.int64), np.array(spare, np.int64)
 
 
 def bitmaps(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, bool]:
@@ -240,16 +245,20 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, id: str
                         seen.add(c)
                     classes.append(c)
                     keys.append(part_keys(s, percent, reached))
-            lengths = np.cumsum([0] + [len(k) for k in keys])
-            flat = np.concatenate([np.empty(0, np.int64), *keys])
+            lengths = np.cumsum([0] + [len(k) for k, _ in keys])
+            flat, spare = (np.concatenate([np.empty(0, np.int64), *[k[i] for k in keys]]) for i in (0, 1))
             for at in range(0, len(flat), 1 << 18):
                 own = np.searchsorted(lengths, np.arange(at, min(at + (1 << 18), len(flat))), "right") - 1
-                yield pa.record_batch([pa.array(np.array(classes, np.int64)[own]), pa.array(flat[at : at + (1 << 18)])], names=["class", "part"])
+                yield pa.record_batch([pa.array(np.array(classes, np.int64)[own]), pa.array(flat[at : at + (1 << 18)]), pa.array(spare[at : at + (1 << 18)])], names=["class", "part", "spare"])
 
     sets = materialize(docs.mapInArrow(measure, "doc_id long, n_shingles long, class long"))
     by_part = Window.partitionBy("part")
-    met = docs.select("text").mapInArrow(parts, "class long, part long").select("class", F.min("class").over(by_part).alias("hub"), F.max("class").over(by_part).alias("last"))
-    near = materialize(met.filter("hub != last").select("class", "hub").distinct())
+    hot = F.count("*").over(by_part) > COMMON
+    met = docs.select("text").mapInArrow(parts, "class long, part long, spare long").select("class", "spare", F.min("class").over(by_part).alias("hub"), F.max("class").over(by_part).alias("last"), hot.alias("hot"))
+    # Passages that many texts share make common parts; sets leave those out that they can spare.
+    own_hot = F.count_if("hot").over(Window.partitionBy("class", "spare"))
+    kept = met.filter("hub != last").withColumn("hots", own_hot).filter(~F.col("hot") | (F.col("hots") > F.col("spare").bitwiseAND(F.lit(0xFFFFFFFF))))
+    near = materialize(kept.select("class", "hub").distinct())
     first = sets.filter("class is not null").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     blocks = near.groupBy("hub").agg(F.ceil(F.count("*") / most_block).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
@@ -257,10 +266,10 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80, id: str
     dealt = near.join(blocks, "hub").select("class", "hub", F.explode(pairs).alias("pair")).select("class", "hub", "pair.*")
     members = dealt.join(first, "class").withColumnRenamed("doc_id", "member")
 
-    kept: dict = {}
+    memory: dict = {}
 
     def link(table: pa.Table) -> pa.Table:
-        shingles = kept["shingles"] if kept else kept.setdefault("shingles", shingler(width))
+        shingles = memory["shingles"] if memory else memory.setdefault("shingles", shingler(width))
         classes, own = set(table.column("class").to_pylist()), {}
         for text in table.column("text").to_pylist():
             s = shingles(text)

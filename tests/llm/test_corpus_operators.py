@@ -30,8 +30,9 @@ def documents(spark, texts, **more):
 ODD = [None, "", " \n\t ", "uno", "uno dos", "Uno DOS", "uno dos", "x" * 300_000, "a b c " * 20_000]
 
 
-@pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (2, 50)])
-def test_near_copies_equal_all_pairs(spark, width, percent):
+@pytest.mark.parametrize(("width", "percent", "common"), [(3, 90, 8), (5, 80, 1), (2, 50, 2)])
+def test_near_copies_equal_all_pairs(spark, monkeypatch, width, percent, common):
+    monkeypatch.setattr(near_copies, "COMMON", common)
     rng, texts = random.Random(percent), list(ODD)
     for size in (6, 9, 15, 40, 120):
         base = text(rng, size).split()
