@@ -60,42 +60,48 @@ def chunker(sizes: tuple[int, int, int] = SIZES) -> Callable[[bytes], list[int]]
     return ends
 
 
-def fingerprint(text: Column) -> Column:
-    """The chunk digests of a text: 10 hexadecimal digits per distinct chunk, 8 of its digest
-    and 2 of its length, in ascending order. Null and empty texts have an empty fingerprint."""
+def digester() -> Callable[[bytes], str]:
+    """A function from a text's bytes to its fingerprint: 10 hexadecimal digits per distinct
+    chunk, 8 of its digest and 2 of its length, in ascending order."""
+    from zlib import crc32
+
+    ends = chunker()
+
+    def digest(text: bytes) -> str:
+        cut = ends(text)
+        chunks = {text[a:b] for a, b in zip([0, *cut], cut)}
+        return "".join(sorted(f"{crc32(c):08x}{len(c):02x}" for c in chunks))
+
+    return digest
+
 
-    def digest(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        from zlib import crc32
+def containment(a: str, b: str) -> float:
+    """The bytes of the chunks that two fingerprints share over the bytes of the one that has
+    fewer, 0 to 1. Two empty fingerprints are alike; one is like no other."""
+    split = lambda s: {s[i : i + 10] for i in range(0, len(s), 10)}
+    weight = lambda chunks: sum(int(c[8:], 16) for c in chunks)
+    p, q = split(a), split(b)
+    least = min(weight(p), weight(q))
+    return weight(p & q) / least if least else float(p == q)
 
-        ends = chunker()
+
+def fingerprint(text: Column) -> Column:
+    """The fingerprint of a text. Null and empty texts have an empty one."""
+
+    def digests(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        digest = digester()
         for batch in texts:
-            out = []
-            for value in batch.cast(pa.binary()).to_pylist():
-                value = value or b""
-                cut = ends(value)
-                chunks = {value[a:b] for a, b in zip([0, *cut], cut)}
-                out.append("".join(sorted(f"{crc32(c):08x}{len(c):02x}" for c in chunks)))
-            yield pa.array(out, pa.string())
+            yield pa.array([digest(t or b"") for t in batch.cast(pa.binary()).to_pylist()], pa.string())
 
-    return F.arrow_udf(digest, "string")(text)
+    return F.arrow_udf(digests, "string")(text)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Containment of two fingerprints, 0 to 1: the shared chunks' bytes over the bytes of the
-    fingerprint that has fewer. Two empty fingerprints are alike; one is like no other."""
-
-    def contained(a: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        split = lambda s: {s[i : i + 10] for i in range(0, len(s), 10)}
-        weight = lambda chunks: sum(int(c[8:], 16) for c in chunks)
-        for left, right in a:
-            out = []
-            for x, y in zip(left.to_pylist(), right.to_pylist()):
-                if x is None or y is None:
-                    out.append(None)
-                    continue
-                p, q = split(x), split(y)
-                least = min(weight(p), weight(q))
-                out.append(weight(p & q) / least if least else float(p == q))
-            yield pa.array(out, pa.float64())
+    """The ``containment`` of two fingerprints; null if either is null."""
+
+    def contained(prints: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for left, right in prints:
+            pairs = zip(left.to_pylist(), right.to_pylist())
+            yield pa.array([None if x is None or y is None else containment(x, y) for x, y in pairs], pa.float64())
 
     return F.arrow_udf(contained, "double")(a, b)
