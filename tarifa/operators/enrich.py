@@ -134,7 +134,9 @@ def reply_body(response) -> Column:
 
 
 def latest_replies(classifier_replies: DataFrame) -> DataFrame:
-    """The latest reply per batch (received_at, then reply_id)."""
+    """The latest reply per batch (received_at, then reply_id, if the replies have one)."""
+    if "reply_id" not in classifier_replies.columns:
+        classifier_replies = classifier_replies.withColumn("reply_id", F.lit(None).cast("bigint"))
     return classifier_replies.groupBy("batch_id").agg(
         F.max_by(F.struct("reply_id", "categories", "response", "received_at"), F.struct("received_at", "reply_id")).alias("r")
     ).select("batch_id", "r.*")
@@ -181,6 +183,18 @@ def parse_replies(classifier_replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     return labels, failures
 
 
+def labels_from_replies(classifier_replies: DataFrame) -> DataFrame:
+    """One label per category for ``apply_enrichment``, from the latest batch that answered it.
+
+    Failed batches give no labels, so their categories keep the values of the rules.
+    """
+    labels, _ = parse_replies(classifier_replies)
+    times = latest_replies(classifier_replies).select("batch_id", "received_at", "reply_id")
+    label = F.struct(*LABEL_FIELDS)
+    answered = labels.filter("ok").join(times, "batch_id")
+    return answered.groupBy("category").agg(F.max_by(label, F.struct("received_at", "reply_id", "batch_id")).alias("l")).select("category", "l.*")
+
+
 # Classifier calls --------------------------------------------------------------------------
 
 REQUEST_SCHEMA = "batch_no bigint, categories array<string>"

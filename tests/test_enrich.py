@@ -2,7 +2,7 @@
 
 import datetime
 
-from tarifa.operators.enrich import keyword_labels, parse_replies, rule_labels
+from tarifa.operators.enrich import apply_enrichment, classify_batches, keyword_labels, labels_from_replies, parse_replies, rule_labels
 
 
 def test_rule_labels(spark):
@@ -47,3 +47,20 @@ def test_parse_replies(spark):
     assert got[("b5", "A")] == (True, "new", None, 0.0)
     assert {b for (b, _), v in got.items() if not v[0]} == {"b2", "b3", "b4"}
     assert sorted(r.batch_id for r in failures.collect()) == ["b2", "b3", "b4"]
+
+
+def test_classified_labels_reach_products(spark):
+    def classify(categories):  # made up for the test: the second batch fails
+        if "SIERRAS" in categories:
+            raise TimeoutError
+        return '{"TALADROS": {"categoria_razonada": "Taladros", "linea_producto": "Pro", "confianza": 0.7}}'
+
+    batches = spark.createDataFrame([(0, "TALADROS"), (1, "SIERRAS")], "batch_no long, category string")
+    replies = classify_batches(batches, classify)
+    older = datetime.datetime(2020, 1, 1)
+    # An earlier batch, made up for the test, answered the same category differently.
+    earlier = spark.createDataFrame([("old", ["TALADROS"], '{"TALADROS": {"categoria_razonada": "Otra"}}', older)], replies.schema)
+    labels = labels_from_replies(replies.unionByName(earlier))
+    products = spark.createDataFrame([("f", 1, "Taladros", "MAX", 1.0), ("f", 2, "SIERRAS", "MAX", 1.0)], "file_id string, row long, categoria string, linea_producto string, confianza_ia double")
+    got = sorted(tuple(r) for r in apply_enrichment(products, labels).collect())
+    assert got == [("f", 1, "Taladros", "Pro", 0.7), ("f", 2, "SIERRAS", "MAX", 0.0)]
