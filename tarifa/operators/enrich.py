@@ -93,12 +93,14 @@ def keyword_labels(categories: DataFrame, keywords: list[str] | None = None, con
     )
 
 
-def apply_enrichment(categorized: DataFrame, labels: DataFrame) -> DataFrame:
+def apply_enrichment(categorized: DataFrame, labels: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Merge labels (category, categoria_razonada, linea_producto, confianza) into products
     with file_id, row, categoria, linea_producto, confianza_ia. A labelled category takes the
     label's confidence and its non-empty category and line; an unlabelled one gets 0.0.
-    Products without a category keep their values."""
+    Products without a category keep their values. ``carry`` names further label columns to
+    add to the products."""
     lab = labels.select(
+        *carry,
         F.col("category").alias("_key"),
         F.col("categoria_razonada").alias("_cat"),
         F.col("linea_producto").alias("_line"),
@@ -116,7 +118,7 @@ def apply_enrichment(categorized: DataFrame, labels: DataFrame) -> DataFrame:
     linea = F.when(has_cat & labelled & present("_line"), F.col("_line")).otherwise(F.col("linea_producto"))
     conf = F.when(has_cat, F.when(labelled, F.col("_conf")).otherwise(F.lit(0.0))).otherwise(F.col("confianza_ia"))
     others = [c for c in categorized.columns if c not in ("categoria", "linea_producto", "confianza_ia")]
-    return joined.select(*others, categoria.alias("categoria"), linea.alias("linea_producto"), conf.alias("confianza_ia"))
+    return joined.select(*others, categoria.alias("categoria"), linea.alias("linea_producto"), conf.alias("confianza_ia"), *carry)
 
 
 # Classifier replies ------------------------------------------------------------------------
@@ -184,15 +186,38 @@ def parse_replies(classifier_replies: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def labels_from_replies(classifier_replies: DataFrame) -> DataFrame:
-    """One label per category for ``apply_enrichment``, from the latest batch that answered it.
+    """One label per requested category for ``apply_enrichment``, with the batch it came from.
 
-    Failed batches give no labels, so their categories keep the values of the rules.
+    The latest batch that answered a category counts. A category that only failed batches
+    requested gets an empty label of full confidence and no batch, so its products keep the
+    values of the rules.
     """
     labels, _ = parse_replies(classifier_replies)
     times = latest_replies(classifier_replies).select("batch_id", "received_at", "reply_id")
-    label = F.struct(*LABEL_FIELDS)
-    answered = labels.filter("ok").join(times, "batch_id")
-    return answered.groupBy("category").agg(F.max_by(label, F.struct("received_at", "reply_id", "batch_id")).alias("l")).select("category", "l.*")
+    label = F.struct(*LABEL_FIELDS, "batch_id")
+    order = F.when(F.col("ok"), F.struct("received_at", "reply_id", "batch_id"))
+    best = labels.join(times, "batch_id").groupBy("category").agg(F.bool_or("ok").alias("ok"), F.max_by(label, order).alias("l"))
+    return best.select(
+        "category",
+        *[F.when(F.col("ok"), F.col(f"l.{c}")).alias(c) for c in ("categoria_razonada", "linea_producto")],
+        F.when(F.col("ok"), F.col("l.confianza")).otherwise(1.0).alias("confianza"),
+        F.when(F.col("ok"), F.col("l.batch_id")).alias("batch_id"),
+    )
+
+
+def unanswered(categories: DataFrame, classifier_replies: DataFrame) -> DataFrame:
+    """The rows of ``categories`` (a category column) that no batch's latest reply answers."""
+    labels, _ = parse_replies(classifier_replies)
+    return categories.join(labels.filter("ok").select("category").distinct(), "category", "left_anti")
+
+
+def pending_batches(categories: DataFrame, classifier_replies: DataFrame) -> DataFrame:
+    """The categories that still need the classifier, in new batches, with the number of
+    batches that already requested each: the input of ``classify_batches`` after a stop."""
+    sent = classifier_replies.select("batch_id", F.explode("categories").alias("category"))
+    attempts = sent.groupBy("category").agg(F.countDistinct("batch_id").alias("attempts"))
+    batches = category_batches(unanswered(categories, classifier_replies).withColumnRenamed("category", "categoria"))
+    return batches.join(attempts, "category", "left").select("category", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"), "batch_no")
 
 
 # Classifier calls --------------------------------------------------------------------------
@@ -222,14 +247,11 @@ def classify_batches(
     executors and return batch_id, categories, response, received_at.
 
     A reply that raises is recorded as a null response, so the batch parses as failed and
-    keeps its rule labels. ``answered`` (a table of earlier replies with ``categories``)
-    removes categories that already have a reply, so a rerun sends only what is missing.
+    keeps its rule labels. ``answered`` (a table of earlier replies) removes the categories
+    that a reply answered, so a rerun sends only what is missing or failed; give such a rerun
+    its own ``batch_prefix``.
     """
-    pending = batches
-    if answered is not None:
-        done = answered.select(F.explode("categories").alias("category")).distinct()
-        pending = batches.join(done, "category", "left_anti")
-    requests = batch_requests(pending)
+    requests = batch_requests(batches if answered is None else unanswered(batches, answered))
 
     def call(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -295,6 +295,22 @@ class CatalogJob:
             self.categories.withColumnRenamed("c", "categoria"), "categoria"
         ).select("file_id", "row", F.col("rule_categoria").alias("categoria"), F.col("rule_linea").alias("linea_producto"), F.lit(1.0).alias("confianza_ia"))
 
+    @cached_property
+    def categorized(self) -> DataFrame:
+        """All products after the rules and before any label: file_id, row, categoria,
+        linea_producto, confianza_ia (1.0, null without a category)."""
+        ruled = self.normalized.select("file_id", "row", "categoria", "linea_producto").join(
+            self.categories.select(F.col("c").alias("categoria"), "rule_categoria", "rule_linea"), "categoria", "left"
+        )
+        has = F.col("rule_categoria").isNotNull()
+        return ruled.select(
+            "file_id",
+            "row",
+            F.coalesce("rule_categoria", "categoria").alias("categoria"),
+            F.when(has, F.col("rule_linea")).otherwise(F.col("linea_producto")).alias("linea_producto"),
+            F.when(has, F.lit(1.0)).alias("confianza_ia"),
+        )
+
     @cached_property
     def batches(self) -> DataFrame:
         keys = self.categories.select(F.col("key").alias("categoria"))
@@ -378,3 +394,16 @@ class CatalogJob:
             F.coalesce("_avg", F.lit(0.0)).alias("avg_confidence"),
         )
 
+    @cached_property
+    def mapping_audit(self) -> DataFrame:
+        """Every source column with its target field and confidence as a percentage."""
+        title = F.col("helper") == "title"
+        field = F.when(title, F.lit("categoria")).otherwise(F.col("field"))
+        conf = F.when(title, F.lit(1.0)).otherwise(F.col("confidence"))
+        return self.mapping.select(
+            "file_id",
+            "union_pos",
+            F.col("name").alias("source_column"),
+            F.coalesce(field, F.lit(model.UNMAPPED_LABEL)).alias("target_field"),
+            F.concat(F.rint(conf * 100).cast("bigint").cast("string"), F.lit("%")).alias("confidence_pct"),
+        )

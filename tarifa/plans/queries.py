@@ -6,6 +6,8 @@ job builds only the stages it needs from a ``CatalogJob``; nothing is collected.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,14 @@ from tarifa.functions.text import clean_text_columns
 from tarifa.operators import corpus, enrich, layout, quality
 from tarifa.operators.layout import LayoutProfile
 from tarifa.operators.workbook import WorkbookImport, sheet_inventory
+from tarifa.plans import results
 from tarifa.plans.catalog import CatalogJob
 from tarifa.sources.catalogs import latest_versions, route_uploads
 from tarifa.sources import export
 from tarifa.sources.csv import CsvScan
 from tarifa.sources.styles import scan_styles
 from tarifa.sources.tables import CatalogTables
+from tarifa.session import shared_folder
 
 SHEET_KEY = ["file_id", "sheet_idx"]
 
@@ -441,6 +445,21 @@ def parse_responses(spark: SparkSession, folder: str) -> DataFrame:
     return labels
 
 
+def classify_catalogs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product with the category and line that the recorded classifier replies give it.
+    Categories of failed batches keep the values of the rules."""
+    job = _full_job(spark, folder)
+    labels = enrich.labels_from_replies(job.t.classifier_replies)
+    return enrich.apply_enrichment(job.categorized, labels, carry=("batch_id",))
+
+
+def resume_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Product categories without an answer from the classifier, in batches to send next."""
+    job = _full_job(spark, folder)
+    categories = job.categories.select(F.col("key").alias("category")).distinct()
+    return enrich.pending_batches(categories, job.t.classifier_replies)
+
+
 # Quality and reports -------------------------------------------------------------------
 
 
@@ -449,22 +468,9 @@ def product_contract(spark: SparkSession, folder: str) -> DataFrame:
     return quality.product_contract(_full_job(spark, folder).products, F.current_timestamp())
 
 
-def _audit(m: DataFrame) -> DataFrame:
-    title = F.col("helper") == "title"
-    field = F.when(title, F.lit("categoria")).otherwise(F.col("field"))
-    conf = F.when(title, F.lit(1.0)).otherwise(F.col("confidence"))
-    return m.select(
-        "file_id",
-        "union_pos",
-        F.col("name").alias("source_column"),
-        F.coalesce(field, F.lit(model.UNMAPPED_LABEL)).alias("target_field"),
-        F.concat(F.rint(conf * 100).cast("bigint").cast("string"), F.lit("%")).alias("confidence_pct"),
-    )
-
-
 def mapping_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Source column, target field and confidence percentage per file."""
-    return _audit(_full_job(spark, folder).mapping).drop("union_pos")
+    return _full_job(spark, folder).mapping_audit.drop("union_pos")
 
 
 def export_products_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -475,7 +481,12 @@ def export_products_csv(spark: SparkSession, folder: str) -> DataFrame:
 def export_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """One XLSX report per file (and per million products): products, issues, mapping."""
     job = _full_job(spark, folder)
-    return export.report_workbooks(job.products, job.issues, _audit(job.mapping))
+    return export.report_workbooks(job.products, job.issues, job.mapping_audit)
+
+
+def publish_catalogs(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the results of a run in a new shared folder; per file, the rows stored."""
+    return results.publish(_full_job(spark, folder), f"{shared_folder(spark)}/published-{uuid.uuid4().hex}")
 
 
 def unmapped_header_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -527,6 +538,10 @@ def _current_files(job: CatalogJob) -> DataFrame:
     return latest.join(job.accepted.select("file_id"), "file_id", "left_semi").select("file_id", "supplier_id")
 
 
+def _accepted_uploads(job: CatalogJob) -> DataFrame:
+    return corpus.distinct_uploads(job.t.catalog_files).join(job.accepted.select("file_id"), "file_id", "left_semi")
+
+
 def supplier_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Suppliers ranked by the quality of their current price lists."""
     job = _full_job(spark, folder)
@@ -547,8 +562,32 @@ def cross_supplier_ean_prices(spark: SparkSession, folder: str) -> DataFrame:
 def price_changes_between_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Price changes per code between consecutive versions of a price list."""
     job = _full_job(spark, folder)
-    ups = corpus.distinct_uploads(job.t.catalog_files).join(job.accepted.select("file_id"), "file_id", "left_semi")
-    return corpus.price_changes(job.products, ups)
+    return corpus.price_changes(job.products, _accepted_uploads(job))
+
+
+def supplier_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Each supplier's list-price level by month, chained over consecutive versions."""
+    job = _full_job(spark, folder)
+    return corpus.price_index(job.products, _accepted_uploads(job))
+
+
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's list prices per price list, as periods of validity."""
+    job = _full_job(spark, folder)
+    return corpus.price_periods(job.products, _accepted_uploads(job))
+
+
+def category_mapping_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Source columns that changed their target field between versions of a price list."""
+    job = _full_job(spark, folder)
+    own = job.mapping_audit.filter(~F.col("source_column").isin(model.SHEET_COLUMN, model.TITLE_COLUMN))
+    return corpus.mapping_drift(own, _accepted_uploads(job))
+
+
+def header_strategy_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How often keyword scoring and layout profiling choose the same header, per supplier."""
+    uploads = route_uploads(_tables(spark, folder).catalog_files).filter("format = 'xlsx'")
+    return corpus.header_agreement(profile_header_detect(spark, folder), uploads)
 
 
 def supplier_product_master(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import datetime
 
-from tarifa.operators.enrich import apply_enrichment, classify_batches, keyword_labels, labels_from_replies, parse_replies, rule_labels
+from tarifa.operators.enrich import apply_enrichment, classify_batches, keyword_labels, labels_from_replies, parse_replies, pending_batches, rule_labels
 
 
 def test_rule_labels(spark):
@@ -63,4 +63,20 @@ def test_classified_labels_reach_products(spark):
     labels = labels_from_replies(replies.unionByName(earlier))
     products = spark.createDataFrame([("f", 1, "Taladros", "MAX", 1.0), ("f", 2, "SIERRAS", "MAX", 1.0)], "file_id string, row long, categoria string, linea_producto string, confianza_ia double")
     got = sorted(tuple(r) for r in apply_enrichment(products, labels).collect())
-    assert got == [("f", 1, "Taladros", "Pro", 0.7), ("f", 2, "SIERRAS", "MAX", 0.0)]
+    # The failed batch keeps the values of the rules, their confidence included.
+    assert got == [("f", 1, "Taladros", "Pro", 0.7), ("f", 2, "SIERRAS", "MAX", 1.0)]
+    carried = apply_enrichment(products, labels, carry=("batch_id",))
+    assert sorted((r.row, r.batch_id) for r in carried.collect()) == [(1, "b-0"), (2, None)]
+
+
+def test_only_unanswered_categories_are_sent_again(spark):
+    t = datetime.datetime(2026, 1, 1)
+    # Replies made up for the test: one answered, two failed.
+    rows = [(1, "a", ["LIJAS"], "{}", t), (2, "b", ["PINZAS"], None, t), (3, "c", ["PINZAS"], "no", t)]
+    replies = spark.createDataFrame(rows, "reply_id long, batch_id string, categories array<string>, response string, received_at timestamp")
+    names = ["LIJAS", "PINZAS", *[f"TUBOS {i:02}" for i in range(20)]]
+    categories = spark.createDataFrame([(n,) for n in names], "category string")
+    got = {r.category: (r.attempts, r.batch_no) for r in pending_batches(categories, replies).collect()}
+    assert got == {"PINZAS": (2, 0)} | {n: (0, 0) for n in names[2:21]} | {names[21]: (0, 1)}
+    again = classify_batches(spark.createDataFrame([(0, "LIJAS"), (0, "PINZAS")], "batch_no long, category string"), lambda c: "{}", answered=replies)
+    assert [r.categories for r in again.collect()] == [["PINZAS"]]
