@@ -6,6 +6,7 @@ labels back: one lookup per category however many products share it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -127,6 +128,24 @@ FENCE = r"```(?:json)?\s*([\s\S]*?)\s*```"
 LABEL_FIELDS = ["categoria_razonada", "linea_producto", "confianza"]
 
 
+def _no_constant(name: str):
+    raise ValueError(name)
+
+
+@F.pandas_udf(T.StringType())
+def one_json_value(texts: pd.Series) -> pd.Series:
+    """The text as JSON without repeated keys (the last one counts), null unless it is exactly
+    one JSON value. Spark's own parser refuses repeated keys and ignores what follows a value."""
+
+    def rewritten(text):
+        try:
+            return json.dumps(json.loads(text, parse_constant=_no_constant))
+        except (TypeError, ValueError, RecursionError):
+            return None
+
+    return texts.map(rewritten)
+
+
 def reply_body(response) -> Column:
     """The content of the first fenced block (an optional 'json' tag dropped), stripped,
     else the whole reply stripped."""
@@ -148,10 +167,7 @@ def parse_replies(classifier_replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Labels per requested category of each batch's latest reply, and one error row per
     failed batch (null reply, invalid JSON or a top level that is not an object)."""
     latest = latest_replies(classifier_replies)
-    # As the one element of a list, a value with text after it is no valid JSON.
-    listed = F.try_parse_json(F.concat(F.lit("["), reply_body(F.col("response")), F.lit("]")))
-    parsed = latest.withColumn("_listed", listed).withColumn("_items", F.expr("try_cast(_listed AS array<variant>)"))
-    parsed = parsed.withColumn("_json", F.when(F.size("_items") == 1, F.col("_items")[0]))
+    parsed = latest.withColumn("_json", F.try_parse_json(one_json_value(reply_body(F.col("response")))))
     obj = F.expr("try_cast(_json AS map<string, variant>)")
     parsed = parsed.withColumn("_obj", obj)
     ok = F.col("_obj").isNotNull()
@@ -272,8 +288,6 @@ def classify_batches(
 def keyword_classifier(keywords: list[str] | None = None, confidence: float = model.ENRICH_CONFIDENCE) -> Callable[[list[str]], str]:
     """A deterministic classifier answering like ``keyword_labels``, as JSON text. It stands
     in for a remote model where none is configured."""
-    import json
-
     keywords = keywords or model.ENRICH_KEYWORDS
 
     def classify(categories: list[str]) -> str:

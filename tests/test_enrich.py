@@ -35,6 +35,9 @@ def test_parse_replies(spark):
         (4, "b4", ["A"], '{"A": {"categoria_razonada": "Y"', t),
         (5, "b5", ["A"], '{"A": {"categoria_razonada": "old"}}', t),
         (6, "b5", ["A"], '{"A": {"categoria_razonada": "new"}}', t + datetime.timedelta(hours=1)),
+        (7, "b6", ["A"], '{"A": {"confianza": 0.1}, "A": {"confianza": 0.2, "confianza": 0.3}}', t),
+        (8, "b7", ["A"], '{"A": {}} Espero que sirva', t),
+        (9, "b8", ["A"], '{"A": {"confianza": NaN}}', t),
     ]
     df = spark.createDataFrame(rows, "reply_id long, batch_id string, categories array<string>, response string, received_at timestamp")
     labels, failures = parse_replies(df)
@@ -45,8 +48,9 @@ def test_parse_replies(spark):
     assert got[("b1", "D")] == (True, None, None, 1.0)
     assert got[("b1", "E")] == (True, "E", None, 0.0)
     assert got[("b5", "A")] == (True, "new", None, 0.0)
-    assert {b for (b, _), v in got.items() if not v[0]} == {"b2", "b3", "b4"}
-    assert sorted(r.batch_id for r in failures.collect()) == ["b2", "b3", "b4"]
+    assert got[("b6", "A")] == (True, "A", None, 0.3)
+    assert {b for (b, _), v in got.items() if not v[0]} == {"b2", "b3", "b4", "b7", "b8"}
+    assert sorted(r.batch_id for r in failures.collect()) == ["b2", "b3", "b4", "b7", "b8"]
 
 
 def test_classified_labels_reach_products(spark):
