@@ -29,7 +29,7 @@ from tarifa.operators.normalize import normalize_products
 from tarifa.operators.ordered import ordered_scan
 from tarifa.operators.sections import field_value, helper_cells, is_title_row, keep_flags, sheet_layouts, title_candidate
 from tarifa.operators.workbook import WorkbookImport, column_union
-from tarifa.sources.catalogs import route_uploads
+from tarifa.sources.catalogs import distinct_uploads, route_uploads
 from tarifa.sources.csv import CsvScan
 from tarifa.sources.tables import CatalogTables
 from tarifa.session import materialize
@@ -80,6 +80,11 @@ class CatalogJob:
         """Distinct accepted file ids with their format."""
         return materialize(self.uploads.filter("accepted").select("file_id", "format").dropDuplicates(["file_id"]))
 
+    @cached_property
+    def accepted_uploads(self) -> DataFrame:
+        """The log entry of every accepted upload: the versions of the price lists."""
+        return distinct_uploads(self.t.catalog_files).join(self.accepted.select("file_id"), "file_id", "left_semi")
+
     def _files_of(self, fmt: str, table: DataFrame) -> DataFrame:
         if self.upload_log:
             keep = self.accepted.filter(F.col("format") == fmt).select("file_id")

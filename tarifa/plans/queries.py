@@ -538,10 +538,6 @@ def _current_files(job: CatalogJob) -> DataFrame:
     return latest.join(job.accepted.select("file_id"), "file_id", "left_semi").select("file_id", "supplier_id")
 
 
-def _accepted_uploads(job: CatalogJob) -> DataFrame:
-    return corpus.distinct_uploads(job.t.catalog_files).join(job.accepted.select("file_id"), "file_id", "left_semi")
-
-
 def supplier_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Suppliers ranked by the quality of their current price lists."""
     job = _full_job(spark, folder)
@@ -562,26 +558,26 @@ def cross_supplier_ean_prices(spark: SparkSession, folder: str) -> DataFrame:
 def price_changes_between_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Price changes per code between consecutive versions of a price list."""
     job = _full_job(spark, folder)
-    return corpus.price_changes(job.products, _accepted_uploads(job))
+    return corpus.price_changes(job.products, job.accepted_uploads)
 
 
 def supplier_price_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each supplier's list-price level by month, chained over consecutive versions."""
     job = _full_job(spark, folder)
-    return corpus.price_index(job.products, _accepted_uploads(job))
+    return corpus.price_index(job.products, job.accepted_uploads)
 
 
 def product_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's list prices per price list, as periods of validity."""
     job = _full_job(spark, folder)
-    return corpus.price_periods(job.products, _accepted_uploads(job))
+    return corpus.price_periods(job.products, job.accepted_uploads)
 
 
 def category_mapping_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Source columns that changed their target field between versions of a price list."""
     job = _full_job(spark, folder)
     own = job.mapping_audit.filter(~F.col("source_column").isin(model.SHEET_COLUMN, model.TITLE_COLUMN))
-    return corpus.mapping_drift(own, _accepted_uploads(job))
+    return corpus.mapping_drift(own, job.accepted_uploads)
 
 
 def header_strategy_agreement(spark: SparkSession, folder: str) -> DataFrame:
