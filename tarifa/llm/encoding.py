@@ -20,18 +20,18 @@ def worker_memory(name: str) -> dict:
 def encoder(definition: str) -> Callable[[str], bytes]:
     """A function from a text to its ids as little-endian unsigned 32-bit integers.
 
-    ``definition`` is the JSON text of a tokenizer file. Special tokens are neither added nor
-    recognized. A byte-level BPE never joins a single space with the word before it, so words
-    are encoded once and remembered; other texts and tokenizers take the whole-text path.
+    ``definition`` is the JSON text of a tokenizer file. Special tokens are recognized
+    in the text, but none are put around it. A byte-level BPE never joins a single space with the
+    word before it, so words are encoded once and remembered; texts that hold an added token,
+    other texts and other tokenizers take the whole-text path.
     """
     memory = worker_memory("encoders").setdefault(hash(definition), {})
     if not memory:
         from tokenizers import Tokenizer
 
         t = Tokenizer.from_str(definition)
-        t.encode_special_tokens = True
-        memory |= {"tokenizer": t, "words": {}}
-    tokenizer, words = memory["tokenizer"], memory["words"]
+        memory |= {"tokenizer": t, "words": {}, "added": [a.content for a in t.get_added_tokens_decoder().values()]}
+    tokenizer, words, added = memory["tokenizer"], memory["words"], memory["added"]
     split, model = tokenizer.pre_tokenizer, tokenizer.model
     by_word = tokenizer.normalizer is None and repr(split).startswith("ByteLevel(add_prefix_space=False") and "use_regex=True" in repr(split)
 
@@ -45,7 +45,7 @@ def encoder(definition: str) -> Callable[[str], bytes]:
         return packed([token.id for piece, _ in split.pre_tokenize_str(word) for token in model.tokenize(piece)])
 
     def encode(text: str) -> bytes:
-        if not by_word:
+        if not by_word or any(map(text.__contains__, added)):
             return packed(tokenizer.encode(text, add_special_tokens=False).ids)
         first, *rest = text.split(" ")
         ids = list(map(words.get, rest))

@@ -157,6 +157,19 @@ def test_token_files_round_trip(spark):
         start += len(ids)
 
 
+def test_special_tokens_in_texts_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    from tarifa.llm.encoding import encoder
+    from tarifa.llm.queries import tokenizer_definition
+
+    definition = tokenizer_definition()
+    encode, tokenizer = encoder(definition), Tokenizer.from_str(definition)
+    assert np.frombuffer(encode("one <|endoftext|> two"), "<u4").tolist() == [505, 220, 50256, 734]
+    for t in ("one two", "<|endoftext|>", "one<|endoftext|>two one", "one <|endoftext| > two", "two <|endoftext|><|endoftext|>"):
+        assert np.frombuffer(encode(t), "<u4").tolist() == tokenizer.encode(t, add_special_tokens=False).ids
+
+
 def test_bucket_lengths_are_optimal():
     rng = random.Random(4)
     for _ in range(30):
