@@ -1,8 +1,8 @@
 """A training corpus from raw documents.
 
 Five stages, each written and read again: low-quality documents go, one document of each
-group of near copies stays, documents with benchmark passages go, personal data is redacted,
-and what remains is packed into batches.
+group of near copies stays, benchmark passages go, personal data is redacted, and what
+remains is packed into batches.
 """
 
 from __future__ import annotations
@@ -30,9 +30,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with less than a twentieth of their words in benchmark passages."""
-    found = decontaminate.benchmark_matches(docs, queries.table(spark, sf_dir, "benchmark"))
-    return docs.join(found.filter(decontaminate.is_contaminated(5)).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Documents with less than a twentieth of their words in benchmark passages, without the
+    passages of 13 words or more."""
+    clean = decontaminate.remove_benchmark_spans(docs, queries.table(spark, sf_dir, "benchmark"))
+    return clean.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarifa.llm.shipping import shipped
+from tarifa.session import materialize
 
 #: Words: runs of ASCII letters and digits and of any characters beyond ASCII, A-Z lower-cased.
 WORD = rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -198,31 +199,44 @@ def remove_benchmark_spans(
     matches of ``most_words`` words or more are cut out of the text; shorter ones stay. Null
     texts stay null, and other columns stay as they are.
     """
-    automata = [shipped(docs.sparkSession, ItemAutomaton(block, window)) for block in item_blocks(items, "item_id", "text")]
 
-    def cut(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        word, known = re.compile(WORD), [a() for a in automata]
-        for t in texts:
+    def marks(automaton):
+        def mark(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            find, known = re.compile(WORD).findall, automaton()
+            for texts, earlier in batches:
+                out = []
+                for value, before in zip(texts.cast(pa.binary()).to_pylist(), earlier.to_pylist()):
+                    words = find((value or b"").lower())
+                    hit = bytearray(before or len(words))
+                    for start, end in known.matches(words)[0]:
+                        hit[start:end] = b"\x01" * (end - start)
+                    out.append(bytes(hit) if any(hit) else None)
+                yield pa.array(out, pa.binary())
+
+        return F.arrow_udf(mark, "binary")(F.col(text), F.col("_hit"))
+
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        word = re.compile(WORD)
+        for texts, hits in batches:
             out = []
-            for value in t.cast(pa.binary()).to_pylist():
-                if value is None:
-                    out.append(None)
+            for value, hit in zip(texts.cast(pa.binary()).to_pylist(), hits.to_pylist()):
+                if value is None or hit is None:
+                    out.append(value)
                     continue
-                places = [m.span() for m in word.finditer(value)]
-                words = word.findall(value.lower())
-                hit = bytearray(len(words))
-                for a in known:
-                    for start, end in a.matches(words)[0]:
-                        hit[start:end] = b"\x01" * (end - start)
-                if any(hit) and sum(hit) * 100 >= most_percent * len(words):
+                if sum(hit) * 100 >= most_percent * len(hit):
                     out.append(None)
                     continue
-                pieces, at = [], 0
-                for run in re.finditer(rb"\x01{%d,}" % most_words, bytes(hit)):
+                places, pieces, at = [m.span() for m in word.finditer(value)], [], 0
+                for run in re.finditer(rb"\x01{%d,}" % most_words, hit):
                     pieces.append(value[at : places[run.start()][0]])
                     at = places[run.end() - 1][1]
-                out.append(b"".join([*pieces, value[at:]]).decode("utf-8", "replace"))
-            yield pa.array(out, pa.string())
-
-    cleaned = docs.withColumn("_cut", F.arrow_udf(cut, "string")(F.col(text)))
-    return cleaned.filter(F.col("_cut").isNotNull() | F.col(text).isNull()).withColumn(text, F.col("_cut")).drop("_cut")
+                out.append(b"".join([*pieces, value[at:]]))
+            yield pa.array([v if v is None else v.decode("utf-8", "replace") for v in out], pa.string())
+
+    marked = docs.withColumn("_hit", F.lit(None).cast("binary"))
+    for number, block in enumerate(item_blocks(items, "item_id", "text")):
+        if number:  # stored in between, so that a task holds one automaton at a time
+            marked = materialize(marked)
+        marked = marked.withColumn("_hit", marks(shipped(docs.sparkSession, ItemAutomaton(block, window))))
+    cleaned = marked.withColumn("_cut", F.arrow_udf(cut, "string")(F.col(text), F.col("_hit")))
+    return cleaned.filter(F.col("_cut").isNotNull() | F.col(text).isNull()).withColumn(text, F.col("_cut")).drop("_cut", "_hit")

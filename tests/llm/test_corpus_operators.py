@@ -105,6 +105,20 @@ def test_benchmark_matches_equal_a_window_scan(spark, monkeypatch, block):
         assert {k for a, b in found[i][1] for k in range(a, b)} == hit
 
 
+def test_corpus_keeps_no_benchmark_passage(spark, tmp_path):
+    import corpus_pipeline
+
+    rng = random.Random(12)
+    passages, long, short = [text(rng, 20), text(rng, 15)], text(rng, 900), text(rng, 50)
+    spark.createDataFrame(list(enumerate(passages)), "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, [short, f"{passages[0]} {short}", f"{long} {passages[0]} {short} {passages[1]}", None]).withColumn("n_chars", F.length("text").cast("long"))
+    for block in (decontaminate.AUTOMATON_WORDS, 10):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(decontaminate, "AUTOMATON_WORDS", block)
+            got = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path))
+            assert {r["doc_id"]: (r["text"], r["n_chars"]) for r in got.collect()} == {0: (short, len(short)), 2: (f"{long}  {short} ", len(long) + len(short) + 3), 3: (None, None)}
+
+
 def test_benchmark_spans_are_removed(spark):
     rng = random.Random(6)
     passage = text(rng, 20)
