@@ -246,6 +246,23 @@ def test_private_data(spark):
     assert [clean[i] for i in (0, 1, 3, 5)] == [texts[i] for i in (0, 1, 3, 5)]
 
 
+def test_private_data_in_other_spellings(spark):
+    """Addresses, numbers and credentials are invented."""
+    secrets = ['password = "P@ssw0rd!2024"', "password: hunter2", 'secret="abcdefgh12$xyz99"']
+    loose = ["(212) 555-0147", "212-555-0147", "123-45-6789", "2001:db8:85a3::8a2e:370:7334", "DE89 3704 0044 0532 0130 00", "jane.doe (at) example.com"]
+    plain = ["2024-01-05 12:30:45", "10/12/2024", "1990-1995 2001-2005", "std::vector at example.com"]
+    docs = documents(spark, [f"uno {t} dos" for t in secrets + loose + plain])
+    known = {r["doc_id"]: r["text"] for r in private_data.redact(docs, private_data.CredentialModel([], 1.0)).collect()}
+    assert all(known[i] == "uno [SECRET] dos" for i in range(len(secrets)))
+
+    rng = random.Random(13)
+    n = lambda a, b: rng.randrange(a, b)
+    examples = [f"+1 ({n(200, 999)}) {n(200, 999)}-{n(1000, 9999)} y u{i}@example.com y 10.{n(0, 255)}.{n(0, 255)}.{n(0, 255)} y {n(300, 999)}.1.1.1" for i in range(400)]
+    model = private_data.fit_credentials(documents(spark, examples))
+    got = {r["doc_id"]: r["text"] for r in private_data.redact(docs, model).collect()}
+    assert [got[i] for i in range(len(got))] == ["uno [SECRET] dos"] * len(secrets + loose) + [f"uno {t} dos" for t in plain]
+
+
 def test_perspectives(spark):
     turns = [(1, 0, "system", "Sé breve"), (1, 1, "ana", "¿Hola?"), (1, 2, "luis", "Sí"), (1, 2, "luis", "Sí"), (1, 70, "ana", "Fin"), (1, None, "ana", "x"), (2, 0, None, "y"), (None, 0, "ana", "z")]
     got = {(r["perspective"], r["part"]): r for r in dialogues.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
