@@ -226,7 +226,7 @@ def remove_benchmark_spans(
                 if sum(hit) * 100 >= most_percent * len(hit):
                     out.append(None)
                     continue
-                places, pieces, at = [m.span() for m in word.finditer(value)], [], 0
+                places, pieces, at = [m.span() for m in word.finditer(value.lower())], [], 0
                 for run in re.finditer(rb"\x01{%d,}" % most_words, hit):
                     pieces.append(value[at : places[run.start()][0]])
                     at = places[run.end() - 1][1]

@@ -123,10 +123,11 @@ def test_benchmark_spans_are_removed(spark):
     rng = random.Random(6)
     passage = text(rng, 20)
     clean, long = text(rng, 50), text(rng, 900)
-    docs = documents(spark, [clean, f"{passage} {clean}", f"{long} {passage} {clean}", None])
+    loud = "I AM A BIG CAT. " + long
+    docs = documents(spark, [clean, f"{passage} {clean}", f"{long} {passage} {clean}", None, f"{loud} {passage[0].upper()}{passage[1:]} OF Cats {clean}", f"{loud} {passage.title()}"])
     items = spark.createDataFrame([(1, passage)], "item_id long, text string")
     got = {r["doc_id"]: r["text"] for r in decontaminate.remove_benchmark_spans(docs, items).collect()}
-    assert got == {0: clean, 2: f"{long}  {clean}", 3: None}
+    assert got == {0: clean, 2: f"{long}  {clean}", 3: None, 4: f"{loud}  OF Cats {clean}", 5: f"{loud} "}
 
 
 def test_shards_are_even_and_keep_copies_together(spark):
