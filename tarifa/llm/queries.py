@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarifa.llm import decontaminate, dialogues, language, near_copies, packing, private_data, quality, shards, token_files
+from tarifa.llm import alignment, decontaminate, dialogues, exact_copies, language, lexical_search, near_copies, packing, private_data, quality, shards, token_files
 from tarifa.llm.numbering import number_within
 from tarifa.session import materialize, shared_folder
 
@@ -115,3 +115,21 @@ def near_copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def rotated_dialogues(spark: SparkSession, folder: str) -> DataFrame:
     """Every dialogue from the perspective of each of its speakers."""
     return dialogues.rotate_perspectives(table(spark, folder, "conversations"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual the links between their ids are."""
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    found = alignment.align_tokenizers(table(spark, folder, "documents"), tokenizer_definition(), model)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.select("doc_id", *alignment.NUMBERS, digest.alias("groups_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest-scoring documents for every benchmark text."""
+    return lexical_search.search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def copies_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are the same but for white space, and which one of them stays."""
+    return exact_copies.exact_copies(table(spark, folder, "documents"))
