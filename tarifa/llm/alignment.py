@@ -18,10 +18,9 @@ from __future__ import annotations
 import json
 import math
 import re
-from array import array
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,15 +41,19 @@ GATHERED = 4_000_000
 FAN_IN = 32
 #: Texts that are aligned at once.
 ROWS = 1_000
+#: The lower half of a 64-bit number, where ids stand.
+ID = 0xFFFFFFFF
 NUMBERS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 #: A space between words: one that ends no run of spaces and starts none of white space.
 BETWEEN = re.compile(r"(?<=[^ ]) (?=\S)")
+#: Spaces of other kinds.
+ELSEWHERE = re.compile(r"^ | \s| $")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_level_tokens(definition: str) -> tuple[Callable[[str], list[int]], dict[int, bytes]]:
-    """An encoder and the bytes of every id, from the JSON text of a byte-level BPE whose ids
-    follow the order of its merges. Special tokens in a text are plain text."""
+def byte_level_tokens(definition: str) -> tuple[Callable[[list[str]], list[list[int]]], dict[int, bytes]]:
+    """An encoder of words after a space and the bytes of every id, from the JSON text of a
+    byte-level BPE whose ids follow the order of its merges. Special tokens are plain text."""
     import tiktoken
 
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as themselves
@@ -59,11 +62,11 @@ def byte_level_tokens(definition: str) -> tuple[Callable[[str], list[int]], dict
     special = {t["content"] for t in tokenizer["added_tokens"]}
     ranks = {bytes(map(letters.__getitem__, t)): i for t, i in tokenizer["model"]["vocab"].items() if t not in special}
     encoding = tiktoken.Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary, {i: t for t, i in ranks.items()}
+    return lambda words: [encoding.encode_ordinary(" " + w) for w in words], {i: t for t, i in ranks.items()}
 
 
 def piece_tokens(model: bytes) -> tuple[Callable[[list[str]], list[list[int]]], dict[int, bytes]]:
-    """A batch encoder and the bytes of every id of a sentencepiece model."""
+    """An encoder of words after a space and the bytes of every id, from a sentencepiece model."""
     import sentencepiece
 
     pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -72,40 +75,37 @@ def piece_tokens(model: bytes) -> tuple[Callable[[list[str]], list[list[int]]],
         piece = pieces.id_to_piece(i)
         return bytes([int(piece[1:-1], 16)]) if pieces.is_byte(i) else piece.replace("▁", " ").encode()
 
-    return lambda texts: pieces.encode(texts, num_threads=1), {i: value(i) for i in range(pieces.get_piece_size())}
+    return lambda words: pieces.encode(words, num_threads=1), {i: value(i) for i in range(pieces.get_piece_size())}
 
 
-def aligned(a: list[int], b: list[int], size_a: Callable[[int], int], size_b: Callable[[int], int]) -> list[tuple[list[int], list[int]]]:
-    """Groups of ids between the offsets where a token of ``a`` and one of ``b`` both end."""
-    groups, i, j, first_a, first_b = [], 0, 0, 0, 0
-    end_a = end_b = 0
-    while i < len(a):
-        end_a += size_a(a[i])
-        i += 1
-        while end_b < end_a:
-            end_b += size_b(b[j])
-            j += 1
-        if end_a == end_b:
-            groups.append((a[first_a:i], b[first_b:j]))
-            first_a, first_b = i, j
-    return groups
+def combined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(group, pair, times) for the distinct pairs in each group, from tokens as group << 32 | id."""
+    (a, times_a), (b, times_b) = (np.unique(x, return_counts=True) for x in (a, b))
+    partners = np.bincount(b >> 32, minlength=int(a[-1] >> 32) + 1 if len(a) else 0)
+    first = (np.cumsum(partners) - partners)[a >> 32]
+    repeats = partners[a >> 32]
+    own = np.repeat(np.arange(len(a)), repeats)
+    other = np.arange(len(own)) - np.repeat(np.cumsum(repeats) - repeats, repeats) + np.repeat(first, repeats)
+    return a[own] >> 32, (a[own] & ID) << 32 | b[other] & ID, times_a[own] * times_b[other]
 
 
 class Words:
     """Aligned words with a number each, and what is known of them by number."""
 
     def __init__(self, definition: str, model: bytes):
-        self.encode_a, self.bytes_a = byte_level_tokens(definition)
-        self.encode_b, self.bytes_b = piece_tokens(model)
-        self.size_a, self.size_b = ({i: len(t) for i, t in known.items()}.__getitem__ for known in (self.bytes_a, self.bytes_b))
+        self.encoders, self.bytes = zip(byte_level_tokens(definition), piece_tokens(model))
+        self.lengths = [np.array([len(known.get(i, b"")) for i in range(max(known) + 1)]) for known in self.bytes]
+        # Every id of a and of b as text, followed by one more id of its group or by the end of its side.
+        self.shown = [f"{i}{mark}" for known, end in zip(self.lengths, "|;") for mark in ("," + end) for i in range(len(known))]
         self.forget()
 
     def forget(self) -> None:
         self.numbers: dict[str, int] = {}
-        self.groups: list[str | None] = []  # as text; None if the tokens don't give the word back
-        self.pairs: list[bytes] = []  # distinct links as a << 32 | b
-        self.sizes: list[tuple[int, int, int]] = []  # tokens a, tokens b, groups
+        self.groups: list[str] = []  # as text
+        self.wrong: set[int] = set()  # words that the tokens don't give back
+        self.pairs: list[bytes] = []  # links as a << 32 | b
         self.times: list[bytes] = []  # how often the word has each link
+        self.sizes = np.empty((0, 3), np.int64)  # tokens a, tokens b, groups
         self.forget_counts()
 
     def forget_counts(self) -> None:
@@ -115,29 +115,46 @@ class Words:
         """The numbers of each text's words; new words are aligned first."""
         if len(self.numbers) > REMEMBERED:
             self.forget()
-        split = [BETWEEN.split(t) if t else [] for t in texts]
-        new = list({w for words in split for w in words if w not in self.numbers})
-        for word, b in zip(new, self.encode_b(new)):
-            self.numbers[word] = len(self.groups)
-            self._add((" " + word).encode(), self.encode_a(" " + word), b)
+        split = [(BETWEEN.split(t) if ELSEWHERE.search(t) else t.split(" ")) if t else [] for t in texts]
+        new = list(set().union(*split).difference(self.numbers))
+        if new:
+            self._align(new)
+            self.numbers.update(zip(new, range(len(self.numbers), len(self.groups))))
         return [list(map(self.numbers.__getitem__, words)) for words in split]
 
-    def _add(self, whole: bytes, a: list[int], b: list[int]) -> None:
-        right = b"".join(map(self.bytes_a.__getitem__, a)) == whole == b"".join(map(self.bytes_b.__getitem__, b))
-        groups = aligned(a, b, self.size_a, self.size_b) if right else []
-        links: dict[int, int] = {}
-        for x, y in groups:
-            x, y = ({x[0]: 1}, {y[0]: 1}) if len(x) == len(y) == 1 else (Counter(x), Counter(y))
-            for i, m in x.items():
-                for j, n in y.items():
-                    links[i << 32 | j] = links.get(i << 32 | j, 0) + m * n
-        self.groups.append(";".join([f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups]) if right else None)
-        self.pairs.append(array("q", links).tobytes())
-        self.times.append(array("q", links.values()).tobytes())
-        self.sizes.append((len(a), len(b), len(groups)))
+    def _align(self, new: list[str]) -> None:
+        tokens = [encode(new) for encode in self.encoders]
+        whole, wrong = (" " + " ".join(new)).encode(), set()
+        for ids, known in zip(tokens, self.bytes):
+            if b"".join(map(known.__getitem__, chain.from_iterable(ids))) != whole:
+                wrong |= {k for k, (word, own) in enumerate(zip(new, ids)) if b"".join(map(known.__getitem__, own)) != (" " + word).encode()}
+        tokens = [[[] if k in wrong else own for k, own in enumerate(ids)] if wrong else ids for ids in tokens]
+        sizes = np.array([list(map(len, ids)) for ids in tokens], np.int64)
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64, n) for ids, n in zip(tokens, sizes.sum(1)))
+        # Words follow each other, so their tokens end at common offsets, and groups never span two words.
+        ends = [np.cumsum(lengths[ids]) for lengths, ids in zip(self.lengths, (a, b))]
+        cuts = [np.isin(x, y, assume_unique=True) for x, y in (ends, ends[::-1])]
+        group_a, group_b = (np.cumsum(c) - c for c in cuts)
+        word = np.repeat(np.arange(len(new)), sizes[0])[cuts[0]]  # of each group
+        groups = np.bincount(word, minlength=len(new))
+        per_group = [np.bincount(g, minlength=len(word)) for g in (group_a, group_b)]
+
+        text = np.empty(len(a) + len(b), np.int64)
+        n_a, n_b = map(len, self.lengths)
+        text[np.arange(len(a)) + (np.cumsum(per_group[1]) - per_group[1])[group_a]] = a + n_a * cuts[0]
+        text[np.arange(len(b)) + np.cumsum(per_group[0])[group_b]] = b + 2 * n_a + n_b * cuts[1]
+        parts, at = list(map(self.shown.__getitem__, text.tolist())), np.cumsum([0, *sizes.sum(0)]).tolist()
+        self.wrong |= {len(self.groups) + k for k in wrong}
+        self.groups += ["".join(parts[i:j])[:-1] for i, j in pairwise(at)]
+
+        group, pairs, times = combined(group_a << 32 | a, group_b << 32 | b)
+        at = (8 * np.searchsorted(word[group], np.arange(len(new) + 1))).tolist()
+        for column, values in ((self.pairs, pairs.tobytes()), (self.times, times.tobytes())):
+            column += [values[i:j] for i, j in pairwise(at)]
+        self.sizes = np.concatenate([self.sizes, np.stack([*sizes, groups], 1)])
 
     def alignable(self, words: list[int]) -> bool:
-        return None not in map(self.groups.__getitem__, words)
+        return not self.wrong or self.wrong.isdisjoint(words)
 
     def counted(self, table: PairTable) -> np.ndarray:
         """Per word: tokens a, tokens b, groups, links, links that are their first id's best, sum of counts."""
@@ -146,7 +163,7 @@ class Words:
         counts, best = table.look_up(pairs)
         owner = np.repeat(np.arange(len(self.pairs) - first), [len(p) // 8 for p in self.pairs[first:]])
         new = np.zeros((len(self.pairs) - first, 6), np.int64)
-        new[:, :3] = np.array(self.sizes[first:], np.int64).reshape(-1, 3)
+        new[:, :3] = self.sizes[first:]
         for column, values in enumerate((times, times * best, times * counts), 3):
             np.add.at(new[:, column], owner, values)
         self.facts = np.concatenate([self.facts, new])
