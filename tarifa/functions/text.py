@@ -53,6 +53,12 @@ def clean_text_columns(df: DataFrame, columns: dict[str, Column | str]) -> DataF
     return staged.select(*keep, *out)
 
 
+def clean_text(raw) -> Column:
+    """One value cleaned as in :func:`clean_text_columns`, for use inside an expression."""
+    given = nullif_empty(strip(col(raw)))
+    return _finish_text(F.coalesce(nfkc(F.when(_needs_nfkc(given), given)), given))
+
+
 # Characters kept by the header slug before accents are removed (Python's \s included).
 _SLUG_KEEP = rf"[^a-zA-Z0-9áéíóúñü{WS}]"
 # White space that Unicode compatibility decomposition turns into a plain space.

@@ -8,6 +8,8 @@ compatibility normalization of non-ASCII text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ from tarifa.functions.values import (
 
 NAME_FROM_DESCRIPTION = 60
 
+#: A caller's rule for one field: from the consolidated cell (null if the row has none) and the
+#: value that the library's own rule gives to the value of the product.
+FieldRule = Callable[[Column, Column], Column]
+
 
 def norm_currency(cell, file_currency) -> Column:
     """A str cell of at most 4 characters once stripped gives its text upper-cased; anything
@@ -62,7 +68,7 @@ def synthesize_name(nombre, marca, modelo, dimensiones, descripcion) -> Column:
     return F.when(~is_blank_text(nombre), col(nombre)).otherwise(F.coalesce(joined, cut))
 
 
-def normalize_products(cells: DataFrame, brands: list[str] | None = None, keep: list[str] | None = None, currency: str = "currency") -> DataFrame:
+def normalize_products(cells: DataFrame, brands: list[str] | None = None, keep: list[str] | None = None, currency: str = "currency", rules: dict[str, FieldRule] | None = None) -> DataFrame:
     """Canonical product rows (file_id, row, the 20 fields in order).
 
     ``cells`` has file_id, row, the file's ``currency`` and one cell column ``c_<field>``
@@ -70,8 +76,14 @@ def normalize_products(cells: DataFrame, brands: list[str] | None = None, keep:
     columns to carry along. Codes, barcodes, prices, VAT, currency, units and box sizes
     have their own rules; every other field is cleaned text. The sale unit comes from the
     raw description (a mapped unit column is not used).
+
+    ``rules`` replace the library's rule of the fields they are given for. They see the cell
+    itself and change no other field: a replaced brand doesn't enter the synthesized name.
     """
-    keep = keep or []
+    wanted, rules = keep or [], rules or {}
+    if unknown := set(rules) - set(model.FIELD_NAMES):
+        raise ValueError(f"no product fields: {', '.join(sorted(unknown))}")
+    keep = list(dict.fromkeys([*wanted, *(f"c_{name}" for name in rules)]))
 
     def cell(f: str) -> Column:
         return F.col(f"c_{f}")
@@ -106,4 +118,6 @@ def normalize_products(cells: DataFrame, brands: list[str] | None = None, keep:
         infer_brand(F.col("marca"), F.col("hoja_origen"), brands).alias("marca"),
     )
     name = synthesize_name("nombre_articulo", "marca", "modelo", "dimensiones", "descripcion")
-    return branded.withColumn("nombre_articulo", name).select("file_id", "row", *keep, *model.FIELD_NAMES)
+    named = branded.withColumn("nombre_articulo", name)
+    own = [rules[f](cell(f), F.col(f)).cast(named.schema[f].dataType).alias(f) if f in rules else F.col(f) for f in model.FIELD_NAMES]
+    return named.select("file_id", "row", *wanted, *own)

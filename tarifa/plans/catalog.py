@@ -25,7 +25,7 @@ from tarifa import model
 from tarifa.operators import context as ctx
 from tarifa.operators import enrich, quality
 from tarifa.operators.mapping import NameMatcher
-from tarifa.operators.normalize import normalize_products
+from tarifa.operators.normalize import FieldRule, normalize_products
 from tarifa.operators.ordered import ordered_scan
 from tarifa.operators.sections import field_value, helper_cells, is_title_row, keep_flags, sheet_layouts, title_candidate
 from tarifa.operators.workbook import WorkbookImport, column_union
@@ -60,6 +60,7 @@ class CatalogJob:
         headers: DataFrame | None = None,
         brands: list[str] | None = None,
         labels: DataFrame | None = None,
+        rules: dict[str, FieldRule] | None = None,
     ):
         self.t = tables
         self.formats = formats
@@ -68,6 +69,7 @@ class CatalogJob:
         self.header_override = headers
         self.brands = brands
         self._labels = labels
+        self.rules = rules
 
     # Inputs -----------------------------------------------------------------------------
 
@@ -275,7 +277,7 @@ class CatalogJob:
     def normalized(self) -> DataFrame:
         """Normalized products; stored, since categories, rules and products all read them."""
         with_cur = self.kept.join(self.currency, "file_id", "left")
-        return materialize(normalize_products(with_cur, self.brands))
+        return materialize(normalize_products(with_cur, self.brands, rules=self.rules))
 
     @cached_property
     def categories(self) -> DataFrame:

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from tarifa import model
 from tarifa.functions import classify, values
 from tarifa.functions.cells import cell_string
-from tarifa.functions.text import clean_text_columns
+from tarifa.functions.text import clean_text, clean_text_columns
 from tarifa.operators import corpus, enrich, layout, quality
 from tarifa.operators.layout import LayoutProfile
 from tarifa.operators.workbook import WorkbookImport, sheet_inventory
 from tarifa.plans import results
 from tarifa.plans.catalog import CatalogJob
 from tarifa.sources.catalogs import latest_versions, route_uploads
-from tarifa.sources import export
+from tarifa.sources import export, xlsx
 from tarifa.sources.csv import CsvScan
 from tarifa.sources.styles import scan_styles
 from tarifa.sources.tables import CatalogTables
@@ -57,6 +57,15 @@ def latest_catalog_versions(spark: SparkSession, folder: str) -> DataFrame:
     return latest_versions(_tables(spark, folder).catalog_files)
 
 
+def read_xlsx_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell with a value of the XLSX files in ``workbook_files``. The rows are stored as a
+    table that imports read like scanned workbooks, next to the reasons for unreadable files."""
+    path = f"{shared_folder(spark)}/workbooks-{uuid.uuid4().hex}"
+    xlsx.store_workbooks(spark.read.parquet(f"{folder}/workbook_files.parquet"), path)
+    cells = CatalogTables(spark, path).sheet_rows.select("*", F.posexplode("cells").alias("col_idx", "cell")).filter("cell is not null")
+    return cells.select(F.col("file_id").cast("bigint").alias("workbook_id"), "sheet_idx", "sheet_name", "row_idx", "col_idx", "cell.*")
+
+
 def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Per sheet: rows, filled rows, cells, width and the filled row range."""
     return sheet_inventory(_tables(spark, folder).sheet_rows)
@@ -183,6 +192,16 @@ def normalize_products(spark: SparkSession, folder: str) -> DataFrame:
     return _workbook_job(spark, folder).normalized
 
 
+def custom_normalizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical product rows for suppliers who write prices like 1,234.56 and name their units
+    in a column: prices that the standard rule can't read are read in either notation, and a
+    mapped unit comes before one found in the description."""
+    price = lambda cell, standard: F.coalesce(standard, classify.number_like(cell)["value"])
+    unit = lambda cell, standard: F.coalesce(clean_text(cell_string(cell)), standard)
+    rules = {**dict.fromkeys(model.PRICE_FIELDS, price), "unidad_medida": unit}
+    return CatalogJob(_tables(spark, folder), formats=("xlsx",), upload_log=False, rules=rules).normalized
+
+
 def _product_column(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return _workbook_job(spark, folder).normalized.select("file_id", "row", name)
 

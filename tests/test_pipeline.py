@@ -9,6 +9,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tarifa.functions.classify import number_like
+from tarifa.functions.text import clean_text
 from tarifa.plans.catalog import CatalogJob
 from tarifa.sources.tables import CatalogTables
 
@@ -97,3 +99,17 @@ def test_partitioning_does_not_change_results(spark, job):
     again = CatalogJob(job.t)
     again.t._cache["sheet_rows"] = job.t.sheet_rows.repartition(5, F.rand(seed=1))
     assert sorted(tuple(r) for r in again.products.collect()) == base
+
+
+def test_callers_rules_change_their_own_field_only(job):
+    same = {r["row"]: r.asDict() for r in job.normalized.collect()}
+    with pytest.raises(ValueError, match="precio"):
+        CatalogJob(job.t, rules={"precio": lambda cell, standard: standard}).normalized.count()
+    rules = {
+        "marca": lambda cell, standard: F.coalesce(standard, F.lit("Otra")),
+        "precio_lista": lambda cell, standard: F.coalesce(standard, number_like(cell)["value"], F.lit(-1)),
+        "unidad_medida": lambda cell, standard: F.coalesce(clean_text(cell["text"]), F.upper(standard)),
+    }
+    own = {r["row"]: r.asDict() for r in CatalogJob(job.t, rules=rules).normalized.collect()}
+    changed = {k: {f: v for f, v in r.items() if v != same[k][f]} for k, r in own.items()}
+    assert changed == {1: {"unidad_medida": "UN"}, 2: {"unidad_medida": "UN"}, 3: {"unidad_medida": "UN", "precio_lista": -1.0}}
