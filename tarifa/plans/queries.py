@@ -18,7 +18,7 @@ from tarifa.functions.text import clean_text, clean_text_columns
 from tarifa.operators import corpus, enrich, layout, quality
 from tarifa.operators.layout import LayoutProfile
 from tarifa.operators.workbook import WorkbookImport, sheet_inventory
-from tarifa.plans import results
+from tarifa.plans import merged, results
 from tarifa.plans.catalog import CatalogJob
 from tarifa.sources.catalogs import latest_versions, route_uploads
 from tarifa.sources import export, xlsx
@@ -53,8 +53,9 @@ def scan_catalogs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_catalog_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """The current upload of every (supplier, file name)."""
-    return latest_versions(_tables(spark, folder).catalog_files)
+    """The current upload of every (supplier, file name), merged into a stored table."""
+    table = merged.current_catalog(spark, f"{shared_folder(spark)}/current-catalog-{uuid.uuid4().hex}")
+    return merged.merged(table, _tables(spark, folder).catalog_files)
 
 
 def read_xlsx_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -587,9 +588,10 @@ def supplier_price_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product's list prices per price list, as periods of validity."""
+    """Each product's list prices per price list, as periods of validity in a stored table."""
     job = _full_job(spark, folder)
-    return corpus.price_periods(job.products, job.accepted_uploads)
+    table = merged.price_history(spark, f"{shared_folder(spark)}/price-history-{uuid.uuid4().hex}")
+    return merged.merged(table, merged.history_facts(job.products, job.accepted_uploads))
 
 
 def category_mapping_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -606,10 +608,10 @@ def header_strategy_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def supplier_product_master(spark: SparkSession, folder: str) -> DataFrame:
-    """Current record per supplier and product code."""
+    """Current record per supplier and product code, merged into a stored table."""
     job = _full_job(spark, folder)
-    cands = corpus.master_candidates(job.products, corpus.file_suppliers(job.t.catalog_files))
-    return corpus.upsert_master(cands).drop("upload_ids")
+    table = merged.product_master(spark, f"{shared_folder(spark)}/product-master-{uuid.uuid4().hex}")
+    return merged.merged(table, merged.master_facts(job.products, job.t.catalog_files))
 
 
 def product_match_clusters(spark: SparkSession, folder: str) -> DataFrame:
