@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarifa.llm import decontaminate, near_copies, packing, private_data, queries
-from tarifa.session import shared_folder
+from tarifa.session import materialize, shared_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,9 +24,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group that shares 80 percent of its five-word
-    n-grams. Texts without words are copies of nothing and stay."""
+    n-grams. Texts without words are copies of nothing and stay. Of rows with equal id and text
+    one stays."""
     groups = near_copies.near_copy_groups(docs, width=5, percent=80)
-    return docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(groups.filter("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = materialize(docs.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("_repeated")))
+    again = F.col("doc_id").eqNullSafe(F.col("_repeated"))
+    return kept.join(repeated, again, "left_anti").union(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
