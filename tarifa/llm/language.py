@@ -121,12 +121,12 @@ def language_mixtures(docs: DataFrame, models: LanguageModels, penalty: float =
     sent = shipped(docs.sparkSession, models)
 
     def infer(batches):
-        known, letter = sent(), re.compile(r"[^\W\d_]")
+        known = sent()
         for batch in batches:
             names, scores, shares = [], [], []
             for t in batch.column(1):
                 value = t.as_py() or ""
-                if not known.languages or not letter.search(value) or not APART.sub(b"", value.encode()):
+                if not known.languages or not any(map(str.isalpha, value)) or not APART.sub(b"", value.encode()):
                     names.append("und"), scores.append(0.0), shares.append([])
                     continue
                 share, score = known.mixture(value.encode(), penalty)

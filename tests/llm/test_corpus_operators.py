@@ -292,3 +292,27 @@ def test_empty_tables(spark):
     assert private_data.redact(docs, private_data.fit_credentials(docs)).count() == 0
     rows = materialize(docs.select("doc_id", F.lit(1).alias("n")))
     assert packing.length_batches(rows, "n", ["doc_id"]).count() == 0
+
+
+def test_one_of_repeated_rows_stays(spark):
+    import corpus_pipeline
+
+    long = text(random.Random(3), 40)
+    rows = [(1, long), (1, long), (2, long + " fin"), (3, "uno"), (3, "dos tres"), (3, "uno"), (4, None), (4, None), (None, None)]
+    got = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([(1, long), (3, "uno"), (3, "dos tres"), (4, None), (None, None)], key=repr)
+
+
+def test_private_data_keeps_columns_of_any_name(spark):
+    rows = [(1, "a@b.example y 10.0.0.1", "x", "y", 3), (2, None, "x", "y", 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, email string, base string, code int")
+    model = private_data.CredentialModel([], 1.0)
+    assert list(map(tuple, private_data.redact(docs, model).collect())) == [(1, "[EMAIL] y [IP]", "x", "y", 3), rows[1]]
+    found = private_data.private_spans(docs, model).collect()[0]
+    assert (found["email"], found["code"], len(found["base"])) == ("x", 3, 2)
+
+
+def test_texts_without_letters_have_no_language(spark):
+    known = documents(spark, ["la casa roja", "el mar"]).withColumn("lang", F.lit("es"))
+    got = language.language_mixtures(documents(spark, ["½ ² 3", "mar", "_"]), language.fit_languages(known)).collect()
+    assert [r["lang_pred"] for r in sorted(got, key=lambda r: r["doc_id"])] == ["und", "es", "und"]
