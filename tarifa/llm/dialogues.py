@@ -13,19 +13,25 @@ from pyspark.sql import functions as F
 PART_TURNS = 64
 
 
+def plain(words: Column) -> Column:
+    """Words without marks of their own: ``<|`` becomes ``< |``, so that no text can pose as a turn."""
+    return F.replace(words, F.lit("<|"), F.lit("< |"))
+
+
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS, id: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text", narrator: str = "system") -> DataFrame:
     """(id, perspective, part, n_turns, text, trained) per dialogue, speaker and part.
 
     ``text`` marks each turn as ``<|system|>``, ``<|assistant|>`` or ``<|user name=...|>``, then
     gives its words and ``<|end|>``. ``trained`` lists the [start, end) ranges of ``text``, in
-    code points, that the loss covers: the assistant's words and end marks. The narrator's
+    code points, that the loss covers: the assistant's words and end marks. Marks in names and
+    words are broken up (see :func:`plain`). The narrator's
     turns instruct and are no perspective; a part without a turn of its speaker has no ranges.
 
     Turns are in order of their number; several turns of one number are ordered by speaker and
     text. Repeated rows count once. Rows without a dialogue, a turn number, a speaker or a text
     have no place in a dialogue and are left out. Null and empty tables give no rows.
     """
-    rows = turns.select(F.col(id).alias("_id"), F.col(turn).cast("bigint").alias("turn"), F.col(speaker).alias("speaker"), F.col(text).alias("said")).dropna().distinct()
+    rows = turns.select(F.col(id).alias("_id"), F.col(turn).cast("bigint").alias("turn"), plain(F.col(speaker)).alias("speaker"), plain(F.col(text)).alias("said")).dropna().distinct()
     speakers = rows.filter(F.col("speaker") != narrator).select(F.col("_id").alias("_of"), F.col("speaker").alias("perspective")).distinct()
     part = F.floor(F.col("turn") / part_turns).alias("part")
     parts = rows.groupBy("_id", part).agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "said"))).alias("turns"))
