@@ -67,33 +67,9 @@ DEFAULT_BRANDS = ["EINHELL", "KWB"]
 ENRICH_KEYWORDS = ["CLASSIC", "PROFESSIONAL", "EXPERT", "PREMIUM", "BASIC", "CAR EXPERT"]
 ENRICH_CONFIDENCE = 0.85
 
-# File currency words: step one looks at the first rows, step two at currency-marked columns.
+# File currency: rows whose words count first, and values of a column that may hold its currency sign.
 CURRENCY_FIRST_ROWS = 20
 CURRENCY_SAMPLE = 200
-CURRENCY_USD_WORDS = ["usd", "u$s", "us$", "dólar", "dolar"]
-CURRENCY_ARS_WORDS = ["ars", "peso"]
-CURRENCY_COLUMN_USD = r"u?\$?\s?us\s?\$?|u\$s|us\$|dólar|dolar"
-CURRENCY_COLUMN_ARS = r"ars|pesos"
-
-# Default unit words, tried in this order as whole words: (regex alternatives, reported unit).
-FILE_UNITS = [
-    ("kg", "kg"),
-    ("g", "g"),
-    ("mg", "mg"),
-    ("m", "m"),
-    ("cm", "cm"),
-    ("mm", "mm"),
-    ("un", "un"),
-    ("unidad|unidades", "unidad"),
-    ("paquete", "paquete"),
-    ("caja", "caja"),
-    ("rollo", "rollo"),
-    ("litro|litros", "litro"),
-    ("l", "l"),
-    ("tonelada|toneladas", "tonelada"),
-    ("tn", "tn"),
-]
-UNIT_SAMPLE = 50
 
 # Validation.
 MAX_PRICE = 10_000_000

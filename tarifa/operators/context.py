@@ -18,10 +18,10 @@ from tarifa.operators.ordered import ordered_scan
 # Step one of the currency test: words in the file's first rows.
 USD_WORDS = ["usd", "u$s", "us$", "dólar", "dolar"]
 ARS_WORDS = ["ars", "peso"]
-# Step two: patterns over all values of columns that carry a currency sign.
+# Step two: what the values of columns with a currency sign contain. Any "us" stands for dollars.
 CURRENCY_SIGN = r"[$€£]"
-USD_PATTERN = r"u?\$?\s?us\s?\$?|u\$s|us\$|dólar|dolar"
-ARS_PATTERN = r"ars|pesos|\$"
+USD_MARKS = ["us", "u$s", "dólar", "dolar"]
+ARS_MARKS = ["ars", "pesos", "$"]
 
 # Default sale units, tried in this order as whole words: (pattern, reported unit).
 UNIT_WORDS = [
@@ -67,8 +67,8 @@ def file_currency(rows: DataFrame, values: DataFrame, files: DataFrame) -> DataF
 
     Step one: any value of the first 20 rows (a null cell reads 'nan', which matches no
     word) containing a dollar word gives USD, else a peso word ARS. Step two: columns with
-    at least 5 values, one of the first 200 holding $, € or £; over all their values a USD
-    pattern gives USD, else 'ars', 'pesos' or a $ gives ARS.
+    at least 5 values, one of the first 200 holding $, € or £; over all their values a dollar
+    mark gives USD, else 'ars', 'pesos' or a $ gives ARS.
     """
     top = rows.filter(F.col("ord") <= model.CURRENCY_FIRST_ROWS).select(
         "file_id", F.transform("all_cells", lambda c: F.lower(cell_string(c))).alias("v")
@@ -82,8 +82,8 @@ def file_currency(rows: DataFrame, values: DataFrame, files: DataFrame) -> DataF
     per_col = values.groupBy(*col_key).agg(
         F.count("*").alias("n"),
         F.min(F.when(F.col("s").rlike(CURRENCY_SIGN), F.col("ord"))).alias("first_sign"),
-        F.bool_or(lower.rlike(USD_PATTERN)).alias("usd"),
-        F.bool_or(lower.rlike(ARS_PATTERN)).alias("ars"),
+        F.bool_or(_contains_any(lower, USD_MARKS)).alias("usd"),
+        F.bool_or(_contains_any(lower, ARS_MARKS)).alias("ars"),
     ).filter((F.col("n") >= TEXT_COLUMN_MIN) & F.col("first_sign").isNotNull())
     # A column qualifies when fewer than 200 of its values precede its first currency sign.
     before = (
