@@ -185,6 +185,20 @@ def test_special_tokens_in_texts_keep_their_ids():
         assert np.frombuffer(encode(t), "<u4").tolist() == tokenizer.encode(t, add_special_tokens=False).ids
 
 
+def test_remembered_pieces_give_the_ids_of_the_library():
+    """Texts are random strings of letters, marks and white space."""
+    from tokenizers import Tokenizer
+
+    from tarifa.llm.encoding import encoder
+    from tarifa.llm.queries import tokenizer_definition
+
+    definition, rng = tokenizer_definition(), random.Random(5)
+    encode, tokenizer = encoder(definition), Tokenizer.from_str(definition)
+    texts = ["we'll 'tis don't've ''s", "\n\n", "x\n\n\n", "a\n\n b", "a  b", "é'S 12ab_3 ÷×¿ªº", "¼ 1²", "中文 b", "\x1c a\x1fb"]
+    texts += ["".join(rng.choice("ab é'ñs\n\n  19.,-_÷²中\tQ") for _ in range(rng.randint(1, 14))) for _ in range(3000)]
+    assert [np.frombuffer(encode(t), "<u4").tolist() for t in texts] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_bucket_lengths_are_optimal():
     rng = random.Random(4)
     for _ in range(30):
