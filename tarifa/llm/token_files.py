@@ -7,6 +7,7 @@ before every 512th position. The k-th id is read by one byte and one rank per le
 is unpacked. Segments are rows of a Parquet table, so any store that Spark writes to will do:
 
 part, segment   place in the token order
+before          number of ids in earlier segments of the part
 doc_ids, sizes  the documents and their numbers of ids, end ids included
 code            the levels, as laid out by ``pack``
 """
@@ -101,12 +102,12 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int = 0, i
         from pyspark import TaskContext
 
         encode, part, number = encoder(definition.value), TaskContext.get().partitionId(), 0
-        ids, sizes, codes, held = [], [], [], 0
+        ids, sizes, codes, held, before = [], [], [], 0, 0
 
         def segment():
-            values = [[part], [number], [ids], [sizes], [pack(np.frombuffer(b"".join(codes), "<u4"))]]
-            kinds = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
-            return pa.record_batch([pa.array(v, k) for v, k in zip(values, kinds)], names=["part", "segment", "doc_ids", "sizes", "code"])
+            values = [[part], [number], [before], [ids], [sizes], [pack(np.frombuffer(b"".join(codes), "<u4"))]]
+            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+            return pa.record_batch([pa.array(v, k) for v, k in zip(values, kinds)], names=["part", "segment", "before", "doc_ids", "sizes", "code"])
 
         for batch in batches:
             for i, t in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -117,23 +118,22 @@ def write_tokens(docs: DataFrame, path: str, definition: str, end_id: int = 0, i
                 held += sizes[-1]
                 if held >= SEGMENT_IDS:
                     yield segment()
-                    ids, sizes, codes, held, number = [], [], [], 0, number + 1
+                    ids, sizes, codes, held, number, before = [], [], [], 0, number + 1, before + held
         if ids:
             yield segment()
 
     ordered = docs.select(F.col(id).cast("bigint").alias("id"), F.col(text).alias("text")).repartitionByRange("id").sortWithinPartitions("id", "text")
-    ordered.mapInArrow(segments, "part int, segment int, doc_ids array<long>, sizes array<long>, code binary").write.parquet(path)
+    ordered.mapInArrow(segments, "part int, segment int, before long, doc_ids array<long>, sizes array<long>, code binary").write.parquet(path)
 
 
 def read_segments(spark: SparkSession, path: str) -> DataFrame:
     """The segments at ``path`` with ``start``: the number of ids before each."""
     table = spark.read.parquet(path)
     size = F.aggregate("sizes", F.lit(0).cast("bigint"), lambda n, s: n + s)
-    sizes = table.select("part", "segment", size.alias("n"))
-    before = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = sizes.groupBy("part").agg(F.sum("n").alias("n")).select("part", before(Window.orderBy("part")).alias("_part_start"))
-    inside = sizes.select("part", "segment", before(Window.partitionBy("part").orderBy("segment")).alias("_start")).join(parts, "part")
-    return table.join(inside, ["part", "segment"]).withColumn("start", F.col("_part_start") + F.col("_start")).drop("_part_start", "_start")
+    parts = table.groupBy(F.col("part").alias("_part")).agg(F.max(F.col("before") + size).alias("_ids"))
+    earlier = F.sum("_ids").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = parts.select("_part", F.coalesce(earlier, F.lit(0)).alias("_start"))  # one row per task that wrote
+    return table.join(F.broadcast(starts), F.col("part") == F.col("_part")).withColumn("start", F.col("_start") + F.col("before")).drop("_part", "_start")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
