@@ -15,6 +15,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Without it, every column expression built in Python looks up its place in the source code.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
