@@ -127,8 +127,6 @@ class IncrementalCatalog:
         summary = job.summary.join(new, "file_id").withColumnRenamed("upload_id", "processed_upload_id")
         summary.write.mode("overwrite").parquet(self._path(f"summary/{part}"))
         new.write.mode("overwrite").parquet(self._path(f"processed/{part}"))
-        for kept in (job.products, job.sections):
-            kept.unpersist()
 
     def run(self) -> None:
         """Consume every notification available now, then stop."""
