@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarifa.functions import classify, values
 from tarifa.functions.cells import CELL_SCHEMA, cell_string, double_repr
-from tarifa.functions.text import clean_text_columns, header_slug
+from tarifa.functions.text import clean_text, clean_text_columns, header_slug
 from tarifa.operators.workbook import clean_names
 
 CELL_DDL = "kind string, text string, num double"
@@ -148,3 +148,22 @@ def test_csv_split(spark):
     df = spark.createDataFrame(rows, "t string, d string")
     got = [r[0] for r in df.select(split_fields(F.col("t"), F.col("d"))).collect()]
     assert got == [["a", "b,c", "d"], ['x "q"', "y", ""], ["p", "q", "", "r"], ["1", "2"], ["", ""]]
+
+
+def test_short_cuts_of_text_rules_keep_their_results(spark):
+    given = ["  Caja  x 10 ", "encajado", "2 par", "parte l", "5 ㎏ \n", "a  b", "¡Ñandú!", "-", " ", "$ 1.234,56", "U$S 12,5"]
+    d = spark.createDataFrame([(i, s(t)) for i, t in enumerate(given)], "i int, c struct<kind:string,text:string,num:double>")
+    got = d.select("i", clean_text("c.text"), values.norm_sale_unit("c"), values.norm_price("c")).orderBy("i").collect()
+    assert [tuple(r)[1:] for r in got] == [
+        ("Caja x 10", "caja", 10.0),
+        ("encajado", "un", None),
+        ("2 par", "par", 2.0),
+        ("parte l", "l", None),
+        ("5 kg", "un", 5.0),
+        ("a b", "un", None),
+        ("Ñandú", "un", None),
+        ("-", "un", None),
+        (None, "un", None),
+        ("1.234,56", "un", 1234.56),
+        ("US 12,5", "un", 12.5),
+    ]
