@@ -147,3 +147,9 @@ def test_perfect_hash_has_no_gaps():
 
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 62, 5000))
     assert sorted(alignment.PerfectHash(keys)(keys)) == list(range(len(keys)))
+
+
+def test_files_hold_few_large_rows(spark):
+    kept = stored(spark.range(0, 10, 1, 1), 4)
+    sizes = [r["count"] for r in kept.groupBy(F.input_file_name()).count().collect()]
+    assert sorted(sizes) == [2, 4, 4]
