@@ -128,6 +128,9 @@ def test_benchmark_spans_are_removed(spark):
     items = spark.createDataFrame([(1, passage)], "item_id long, text string")
     got = {r["doc_id"]: r["text"] for r in decontaminate.remove_benchmark_spans(docs, items).collect()}
     assert got == {0: clean, 2: f"{long}  {clean}", 3: None, 4: f"{loud}  OF Cats {clean}", 5: f"{loud} "}
+    # Every such step has a Python process of its own, with its own copy of the automaton or texts.
+    plan = decontaminate.remove_benchmark_spans(docs, items)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
 
 
 def test_shards_are_even_and_keep_copies_together(spark):
