@@ -77,6 +77,11 @@ def test_titles_and_sections(job):
     assert titles == ["100", "Lista vigente", "SIERRAS MAX", "★★ TALADROS PROFESIONAL ★★"]
 
 
+def test_scanned_rows_carry_no_layout(job):
+    # The scan sorts and stores its rows; what holds for a whole sheet is kept once per sheet.
+    assert not {"plan", "lead", "col_pos", "n_cols"} & set(job.scanned.columns)
+
+
 def test_reports(job):
     issues = sorted((r.row, r.rule) for r in job.issues.collect())
     assert issues == [(3, "missing_price")]
