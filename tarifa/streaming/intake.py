@@ -20,13 +20,18 @@ from tarifa.sources.catalogs import SUPPORTED_FORMATS
 from tarifa.sources.tables import CatalogTables
 
 LATE_AFTER = "INTERVAL 24 HOURS"
+BATCH_BYTES = 256 << 20
 
 
-def upload_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The upload log read as a stream (schema taken from the table itself)."""
+def upload_stream(spark: SparkSession, folder: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The upload log read as a stream (schema taken from the table itself).
+
+    Every micro-batch has a fixed cost, so batches are cut by size, not by number of files: a
+    log of many small files is read in as few batches as one of large files.
+    """
     path = f"{folder.rstrip('/')}/catalog_files.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if _is_directory(spark, path):
         return reader.parquet(path)
     # A single-file table: stream its folder, admitting only that file.
