@@ -125,7 +125,7 @@ def price_history(spark: SparkSession, path: str, buckets: int = 64) -> MergedTa
 def history_facts(products: DataFrame, accepted_uploads: DataFrame) -> DataFrame:
     """Each version of a price list with its offers, one per code; a version without codes has one fact without."""
     uploads = accepted_uploads.select("supplier_id", "file_name", "upload_id", "uploaded_at", "file_id")
-    return uploads.join(corpus.code_offers(products), "file_id", "left")
+    return uploads.join(corpus.code_offers(products, "nombre_articulo"), "file_id", "left")
 
 
 def merged(table: MergedTable, facts: DataFrame) -> DataFrame:
