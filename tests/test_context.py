@@ -1,4 +1,4 @@
-from tarifa.operators.context import file_unit
+from tarifa.operators.context import file_currency, file_unit
 
 
 def test_unit_comes_from_columns_that_are_text_in_their_first_50_values(spark):
@@ -18,3 +18,18 @@ def test_unit_comes_from_columns_that_are_text_in_their_first_50_values(spark):
     given = spark.createDataFrame(rows, "file_id string, ord bigint, all_cells array<struct<kind:string,text:string,num:double>>, col_pos array<int>")
     found = file_unit(given, given.select("file_id").distinct()).collect()
     assert {r.file_id: r.default_unit for r in found} == {"a": "rollo", "b": None, "c": "caja", "d": None}
+
+
+def test_currency_comes_from_columns_with_a_sign_among_their_first_200_values(spark):
+    """File a has its sign in row 150, b in row 250; in c the column has moved in the second sheet. The lists are made up for the test."""
+
+    def cell(text):
+        return None if text is None else ("str", text, None)
+
+    rows = [(f, 0, ord, [cell("7"), cell("US$ 5" if ord == sign else "5")]) for f, sign in (("a", 150), ("b", 250)) for ord in range(1, 301)]
+    rows += [("c", 0, ord, [cell("7"), cell("5")]) for ord in range(1, 100)]
+    rows += [("c", 1, ord, [cell("$ 5"), cell("7")]) for ord in range(100, 120)]
+    given = spark.createDataFrame(rows, "file_id string, sheet_idx int, ord bigint, all_cells array<struct<kind:string,text:string,num:double>>")
+    positions = spark.createDataFrame([("a", 0, [0, 1]), ("b", 0, [0, 1]), ("c", 0, [0, 1]), ("c", 1, [1, 0])], "file_id string, sheet_idx int, col_pos array<int>")
+    found = file_currency(given, positions, given.select("file_id").distinct()).collect()
+    assert {r.file_id: r.currency for r in found} == {"a": "USD", "b": None, "c": "ARS"}

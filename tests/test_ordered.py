@@ -16,7 +16,10 @@ def test_ordered_scan_small_blocks(spark):
                 title = f"t{r}" if rng.random() < 0.1 else None
                 rows.append((f, sheet, r, title, rng.random() < 0.7))
     df = spark.createDataFrame(rows, "file_id string, sheet_idx int, row_idx long, title string, flag boolean")
-    out = ordered_scan(df, fill="title", counts={"n": "flag"}, block_rows=4).orderBy("file_id", "sheet_idx", "row_idx").collect()
+    scan = ordered_scan(df, fill="title", counts={"n": "flag"}, block_rows=4)
+    # Steps that read the scan don't join its rows with their blocks again.
+    assert "Join" not in scan._jdf.queryExecution().optimizedPlan().toString()
+    out = scan.orderBy("file_id", "sheet_idx", "row_idx").collect()
     expect = {}
     for f in ["a", "b"]:
         last, count = None, 0

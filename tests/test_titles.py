@@ -29,3 +29,11 @@ def test_rescued_titles_and_body_rows_come_from_one_pass(spark):
     ]
     # Joins on a union of two joined tables stop when its parts have been cut differently.
     assert "Union" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_one_join_places_the_rows_of_chosen_files(spark):
+    """With many sheets each join moves all rows. The price lists are made up for the test."""
+    rows = [(f, 0, "Lista", i, 2, [("str", a, None), ("str", b, None)]) for f in ("f", "g") for i, (a, b) in enumerate([("Código", "Precio"), ("A1", "5")])]
+    found = WorkbookImport(spark.createDataFrame(rows, CELLS), files=spark.createDataFrame([("f",)], "file_id string")).union_rows
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    assert [(r.file_id, r.row_idx, r.cells[0].text) for r in found.collect()] == [("f", 1, "A1")]
