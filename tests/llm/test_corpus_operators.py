@@ -133,6 +133,16 @@ def test_benchmark_spans_are_removed(spark):
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_benchmark_spans_are_removed_a_few_texts_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "TEXTS_AT_ONCE", 2)
+    rng = random.Random(9)
+    passage, rest = text(rng, 20), [text(rng, 900) for _ in range(4)]
+    docs = documents(spark, [f"{rest[0]} {passage}", None, rest[1], passage, f"{passage} {rest[2]}", "", rest[3]]).coalesce(1)
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in decontaminate.remove_benchmark_spans(docs, items).collect()}
+    assert got == {0: f"{rest[0]} ", 1: None, 2: rest[1], 4: f" {rest[2]}", 5: "", 6: rest[3]}
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rng = random.Random(8)
     rows = [(i, text(rng, rng.randrange(1, 60)) if i % 3 else "copia de todos", rng.choice("abc"), "es") for i in range(3000)] + [(3000, None, None, None)]
